@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import marts, models
+from quotehouse.operators import marts, models, quality
 from quotehouse.session import work_dir
 from quotehouse.sources.tables import scan_raw
 from quotehouse.storage import read_table, replace_table
@@ -108,3 +108,90 @@ def mart_sector_performance(spark: SparkSession, root: str, as_of: dt.date = AS_
                                        stg_daily_prices(spark, root), as_of)
     return (_published(spark, df, "mart_sector_performance")
             .orderBy(F.desc_nulls_first("total_volume")))
+
+
+# ---------------------------------------------------------------- checks
+
+def staging_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five staging models over the landed tables, by name."""
+    return {"stg_stocks": stg_stocks(spark, root), "stg_accounts": stg_accounts(spark, root),
+            "stg_orders": stg_orders(spark, root), "stg_trades": stg_trades(spark, root),
+            "stg_daily_prices": stg_daily_prices(spark, root)}
+
+
+def core_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Dimensions and facts (price fact as a full refresh), by name."""
+    return {"dim_stocks": dim_stocks(spark, root), "dim_accounts": dim_accounts(spark, root),
+            "fct_orders": fct_orders(spark, root), "fct_trades": fct_trades(spark, root),
+            "fct_daily_prices": stg_daily_prices(spark, root)}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts for every not-null rule of the staging suite, zeros included."""
+    return (quality.row_rule_counts(staging_models(spark, root), quality.staging_suite(),
+                                    checks=("not_null",))
+            .select("model", "column_name", "failures"))
+
+
+def check_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of zero or negative values for every positive rule of the staging suite."""
+    return (quality.row_rule_counts(staging_models(spark, root), quality.staging_suite(),
+                                    checks=("positive",))
+            .select("model", "column_name", "failures"))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated key values of the staging models, one row per value."""
+    return quality.unique_violations(staging_models(spark, root), quality.staging_suite())
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside each enumerated column's list, with how often each occurs."""
+    return quality.accepted_value_violations(staging_models(spark, root),
+                                             quality.staging_suite())
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Child values with no parent for every foreign-key rule of the staging suite."""
+    return quality.relationship_violations(staging_models(spark, root),
+                                           quality.staging_suite())
+
+
+def check_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose high, low, open and close break the three bar rules."""
+    return quality.check_ohlc(stg_daily_prices(spark, root))
+
+
+def run_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The whole staging suite, one row per rule: the gate of the daily refresh."""
+    return quality.run_suite(staging_models(spark, root), quality.staging_suite())
+
+
+def run_core_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The core suite on the dimensions and facts, one row per rule."""
+    return quality.run_suite(core_models(spark, root), quality.core_suite())
+
+
+def build_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    """The four marts computed from the staged models (not stored)."""
+    stocks, bars = stg_stocks(spark, root), stg_daily_prices(spark, root)
+    trades = stg_trades(spark, root)
+    return {"mart_account_summary": marts.mart_account_summary(stg_accounts(spark, root), trades),
+            "mart_daily_trading": marts.mart_daily_trading(trades, stocks),
+            "mart_stock_performance": marts.mart_stock_performance(stocks, bars),
+            "mart_sector_performance": marts.mart_sector_performance(stocks, bars, as_of)}
+
+
+def publish_marts_to(spark: SparkSession, marts_: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace each mart in full under ``folder``; return the stored tables read back."""
+    stored = {}
+    for name, df in marts_.items():
+        replace_table(df, f"{folder}/{name}")
+        stored[name] = read_table(spark, f"{folder}/{name}")
+    return stored
+
+
+def run_mart_checks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rebuild and store the marts, then run the mart suite on the stored tables."""
+    stored = publish_marts_to(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
+    return quality.run_suite(stored, quality.mart_suite())

@@ -17,7 +17,8 @@ from quotehouse.schemas import ACCOUNTS, DAILY_PRICES, STOCKS, TRADES
 JOBS = ["stg_stocks", "stg_accounts", "stg_orders", "stg_trades", "stg_daily_prices",
         "dim_stocks", "dim_accounts", "fct_orders", "fct_trades",
         "mart_account_summary", "mart_daily_trading", "mart_stock_performance",
-        "mart_sector_performance"]
+        "mart_sector_performance", "check_not_null", "check_positive", "check_unique",
+        "check_accepted_values", "check_relationships", "check_ohlc"]
 
 
 @pytest.mark.parametrize("name", JOBS)
