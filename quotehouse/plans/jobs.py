@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import marts, models, quality
+from quotehouse.operators import load, marts, models, quality, retry
+from quotehouse.sources import archive, responses
 from quotehouse.session import work_dir
 from quotehouse.sources.tables import scan_raw
 from quotehouse.storage import read_table, replace_table
@@ -195,3 +196,114 @@ def run_mart_checks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
     """Rebuild and store the marts, then run the mart suite on the stored tables."""
     stored = publish_marts_to(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
     return quality.run_suite(stored, quality.mart_suite())
+
+
+# ---------------------------------------------------------------- quote responses
+
+def landed_responses(spark: SparkSession, root: str) -> DataFrame:
+    return scan_raw(spark, root, "quote_responses")
+
+
+def ok_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed response once, kept when its status is ok."""
+    resp = responses.classify_payloads(responses.distinct_responses(landed_responses(spark, root)))
+    return resp.filter(F.col("status") == "ok").drop("status", "retryable")
+
+
+def classify_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response labelled by what the provider returned."""
+    return (responses.classify_payloads(landed_responses(spark, root))
+            .select("symbol", "ingest_date", "fetched_at", "status", "retryable"))
+
+
+def flatten_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """One typed bar per series entry of each usable response."""
+    return responses.flatten_daily_series(ok_responses(spark, root))
+
+
+def conform_bars(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Parsed bars cast to the raw price types, stamped with the load time."""
+    bars = flatten_daily_series(spark, root)
+    return (load.conform_bars(bars, loaded_at)
+            .select("symbol", "fetched_at", "price_date", "open_price", "high_price",
+                    "low_price", "close_price", "volume", "created_at", "overflow"))
+
+
+def unarchived_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Freshly landed bars whose (symbol, price_date) the raw price table lacks."""
+    first = load.first_arrivals(flatten_daily_series(spark, root), ["symbol", "price_date"],
+                                "fetched_at")
+    return (load.unseen_keys(first, scan_raw(spark, root, "daily_prices"),
+                             ["symbol", "price_date"], date_col="price_date")
+            .select("symbol", "price_date", "open_price", "high_price", "low_price",
+                    "close_price", "volume", "fetched_at"))
+
+
+def insert_if_absent(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """The raw price table after appending unseen bars (first arrival wins)."""
+    target = scan_raw(spark, root, "daily_prices")
+    batch = load.conform_bars(flatten_daily_series(spark, root), loaded_at)
+    new = load.insert_if_absent(target, batch, ["symbol", "price_date"], "fetched_at",
+                                date_col="price_date")
+    cols = ["symbol", "price_date", "open_price", "high_price", "low_price", "close_price",
+            "volume"]
+    return (target.select(*cols, F.lit(False).alias("is_new"))
+            .unionByName(new.select(*cols, F.lit(True).alias("is_new"))))
+
+
+def assign_price_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids for the new bars of listed symbols, above every existing id."""
+    listed = scan_raw(spark, root, "stocks").select("symbol")
+    new = unarchived_bars(spark, root).join(listed, "symbol", "left_semi")
+    start = scan_raw(spark, root, "daily_prices").agg(F.max("id")).first()[0] or 0
+    return load.assign_price_ids(new, start).select("symbol", "price_date", "price_id")
+
+
+def archive_json(spark: SparkSession, root: str) -> DataFrame:
+    """Archive accepted bodies per symbol and ingest day; return the archive read back."""
+    folder = work_dir(spark, "archive")
+    archive.archive_json(ok_responses(spark, root), folder)
+    return archive.read_json_archive(spark, folder)
+
+
+def archive_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Archive parsed bars per symbol and ingest day; return the archive read back."""
+    folder = work_dir(spark, "archive")
+    archive.archive_parquet(flatten_daily_series(spark, root), folder)
+    return archive.read_parquet_archive(spark, folder)
+
+
+def replay_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bars rebuilt from the JSON archive alone, the earliest snapshot winning."""
+    folder = work_dir(spark, "archive")
+    archive.archive_json(ok_responses(spark, root), folder)
+    return archive.replay_archive(spark, folder)
+
+
+def replay_matches_live(spark: SparkSession, root: str) -> DataFrame:
+    """Keys where the replayed bar differs from the loaded raw bar, with the columns."""
+    replay = replay_archive(spark, root)
+    live = scan_raw(spark, root, "daily_prices")
+    cols = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    joined = live.alias("l").join(replay.alias("r"), ["symbol", "price_date"])
+    diffs = F.filter(F.array(*[F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c))
+                               for c in cols]), lambda x: x.isNotNull())
+    return (joined.select("symbol", "price_date", F.array_sort(diffs).alias("differing"),
+                          F.col("l.close_price").alias("live_close"),
+                          F.col("r.close_price").alias("replay_close"))
+            .filter(F.size("differing") > 0))
+
+
+def ingest_retry_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol-days whose latest fetch failed for a retryable reason."""
+    return retry.retry_queue(responses.distinct_responses(landed_responses(spark, root)))
+
+
+def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Run the daily price ingest into a fresh warehouse folder; return its report."""
+    from quotehouse.plans.ingest import ingest_responses
+
+    return ingest_responses(spark, landed_responses(spark, root),
+                            scan_raw(spark, root, "daily_prices"),
+                            scan_raw(spark, root, "stocks"), work_dir(spark, "warehouse"),
+                            loaded_at)
