@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import load, marts, models, quality, retry
+from quotehouse.operators import load, marts, models, quality, reconcile, retry
+from quotehouse.plans import loads
 from quotehouse.sources import archive, responses
 from quotehouse.session import work_dir
 from quotehouse.sources.tables import scan_raw
@@ -307,3 +308,111 @@ def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADE
                             scan_raw(spark, root, "daily_prices"),
                             scan_raw(spark, root, "stocks"), work_dir(spark, "warehouse"),
                             loaded_at)
+
+
+# ---------------------------------------------------------------- loads
+
+def extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four landed extracts, read with their declared schemas."""
+    return {t: scan_raw(spark, root, t) for t in ["stocks", "accounts", "stock_orders", "trades"]}
+
+
+def _load(spark: SparkSession, root: str, upto: str, loaded_at: dt.datetime) -> str:
+    warehouse = work_dir(spark, "warehouse")
+    loads.load_all(spark, extracts(spark, root), warehouse, loaded_at, upto=upto)
+    return warehouse
+
+
+def load_stocks(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load the listing extract into a fresh raw stocks table; return it."""
+    return loads.read_raw(spark, _load(spark, root, "stocks", loaded_at), "stocks")
+
+
+def load_accounts(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load the account extract (after listings); return the raw accounts table."""
+    return loads.read_raw(spark, _load(spark, root, "accounts", loaded_at), "accounts")
+
+
+def load_orders(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load listings, accounts and then orders; return the raw orders table."""
+    return loads.read_raw(spark, _load(spark, root, "stock_orders", loaded_at), "stock_orders")
+
+
+def load_trades(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load every extract in parent order; return the raw trades table."""
+    return loads.read_raw(spark, _load(spark, root, "trades", loaded_at), "trades")
+
+
+def reject_orders(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Order rows the load refuses, each with every reason that applies."""
+    wh = _load(spark, root, "stock_orders", loaded_at)
+    return loads.read_quarantine(spark, wh, "stock_orders").select("order_id", "reasons")
+
+
+def reject_trades(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Trade rows the load refuses, each with every reason that applies."""
+    wh = _load(spark, root, "trades", loaded_at)
+    return loads.read_quarantine(spark, wh, "trades").select("trade_id", "reasons")
+
+
+def overlong_values(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than their declared column length in the four extracts."""
+    return loads.overlong_values(extracts(spark, root))
+
+
+def derive_trades(spark: SparkSession, root: str, fill_qty) -> DataFrame:
+    """Trades derived from the order extract (each order once).
+
+    ``fill_qty`` is the column giving a partial order's executed quantity.
+    """
+    orders = scan_raw(spark, root, "stock_orders").dropDuplicates(["order_id"])
+    return models.derive_trades(orders, fill_qty)
+
+
+# ---------------------------------------------------------------- reconciliation
+
+def source_freshness(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """How long ago each raw table last received data, with pass, warn or error."""
+    times = {"stocks": scan_raw(spark, root, "stocks").select("created_at"),
+             "accounts": scan_raw(spark, root, "accounts").select("created_at"),
+             "stock_orders": scan_raw(spark, root, "stock_orders").select("created_at"),
+             # trades carry no created_at; their event time stands in.
+             "trades": scan_raw(spark, root, "trades").select("traded_at"),
+             "daily_prices": scan_raw(spark, root, "daily_prices").select("created_at")}
+    return reconcile.source_freshness(times, now)
+
+
+def reconcile_trades_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that disagree with their order, with the sorted problem codes."""
+    return reconcile.trades_against_orders(scan_raw(spark, root, "trades"),
+                                           scan_raw(spark, root, "stock_orders"))
+
+
+def reconcile_mart_totals(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each mart total beside the same total computed from its fact."""
+    built = publish_marts_to(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
+    trades = stg_trades(spark, root)
+    accounts = stg_accounts(spark, root).select("account_id")
+    bars = stg_daily_prices(spark, root)
+    listed_bars = bars.join(stg_stocks(spark, root).select("symbol"), "symbol", "left_semi")
+    checks = [
+        reconcile.totals_check(
+            "account_trades", built["mart_account_summary"].agg(F.sum("total_trades")),
+            trades.join(accounts, "account_id", "left_semi").agg(F.count("trade_id"))),
+        reconcile.totals_check(
+            "daily_trades", built["mart_daily_trading"].agg(F.sum("total_trades")),
+            trades.agg(F.count("trade_id"))),
+        reconcile.totals_check(
+            "daily_amount", built["mart_daily_trading"].agg(F.sum("total_amount")),
+            trades.agg(F.sum("total_amount"))),
+        reconcile.totals_check(
+            "stock_volume", built["mart_stock_performance"].agg(F.sum("total_volume")),
+            listed_bars.agg(F.sum("volume"))),
+        reconcile.totals_check(
+            "sector_volume", built["mart_sector_performance"].agg(F.sum("total_volume")),
+            listed_bars.agg(F.sum("volume"))),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
