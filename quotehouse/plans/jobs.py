@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import load, marts, models, quality, reconcile, retry
+from quotehouse.operators import incremental, load, marts, models, quality, reconcile, retry
 from quotehouse.plans import loads
 from quotehouse.sources import archive, responses
 from quotehouse.session import work_dir
@@ -416,3 +416,74 @@ def reconcile_mart_totals(spark: SparkSession, root: str, as_of: dt.datetime = A
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- price fact
+
+# The first daily run of the incremental fact saw the rows loaded before this.
+FIRST_RUN_BEFORE = dt.datetime(2024, 11, 16, 0, 0, 0)
+# The span of daily runs replayed by the catch-up job.
+CATCH_UP_DAYS = (dt.date(2024, 11, 1), dt.date(2025, 3, 31))
+
+
+def fct_daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the price fact: store every staged bar, replacing the table."""
+    path = f"{work_dir(spark, 'warehouse')}/core/fct_daily_prices"
+    incremental.full_refresh(stg_daily_prices(spark, root), path)
+    return incremental.fact_rows(spark, path)
+
+
+def _incremental_fact(spark: SparkSession, root: str, first_run_before: dt.datetime) -> tuple[str, object]:
+    """Run the fact twice (first run, then the daily run over all rows); path and first mark."""
+    path = f"{work_dir(spark, 'warehouse')}/core/fct_daily_prices"
+    raw = scan_raw(spark, root, "daily_prices")
+    incremental.refresh_price_fact(
+        spark, models.stg_daily_prices(incremental.raw_as_of(raw, first_run_before)), path)
+    mark = incremental.watermark(incremental.read_fact(spark, path))
+    incremental.refresh_price_fact(spark, models.stg_daily_prices(raw), path)
+    return path, mark
+
+
+def incremental_price_fact(spark: SparkSession, root: str,
+                           first_run_before: dt.datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """The price fact after a first build and one incremental daily run."""
+    path, _ = _incremental_fact(spark, root, first_run_before)
+    return incremental.fact_rows(spark, path)
+
+
+def newer_than_watermark(spark: SparkSession, root: str,
+                         first_run_before: dt.datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """Staged bars strictly newer than the mark of the fact built from earlier loads."""
+    raw = scan_raw(spark, root, "daily_prices")
+    target = models.stg_daily_prices(incremental.raw_as_of(raw, first_run_before))
+    return incremental.newer_than_watermark(models.stg_daily_prices(raw), target)
+
+
+def late_bars_report(spark: SparkSession, root: str,
+                     first_run_before: dt.datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """Raw bars the incremental fact never picks up, with the first run's mark."""
+    path, mark = _incremental_fact(spark, root, first_run_before)
+    fact_ids = incremental.read_fact(spark, path).select(F.col("price_id").alias("id"))
+    return (scan_raw(spark, root, "daily_prices").join(fact_ids, "id", "left_anti")
+            .select(F.col("id").alias("price_id"), "symbol", "price_date", "created_at",
+                    F.lit(mark).cast("date").alias("watermark")))
+
+
+def incremental_vs_full_refresh(spark: SparkSession, root: str,
+                                first_run_before: dt.datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """Per symbol, the bars a full refresh holds that the incremental fact lost."""
+    path, _ = _incremental_fact(spark, root, first_run_before)
+    fact_ids = incremental.read_fact(spark, path).select("price_id")
+    return (stg_daily_prices(spark, root).join(fact_ids, "price_id", "left_anti")
+            .groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("missing_bars"),
+                 F.min("price_date").alias("first_missing_date"),
+                 F.max("price_date").alias("last_missing_date")))
+
+
+def price_fact_catch_up(spark: SparkSession, root: str,
+                        days: tuple[dt.date, dt.date] = CATCH_UP_DAYS) -> DataFrame:
+    """Replay missed daily runs one load day at a time; return the fact afterwards."""
+    path = f"{work_dir(spark, 'warehouse')}/core/fct_daily_prices"
+    incremental.catch_up(spark, stg_daily_prices(spark, root), path, days[0], days[1])
+    return incremental.fact_rows(spark, path)
