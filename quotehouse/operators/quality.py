@@ -270,7 +270,7 @@ def relationship_violations(models: dict[str, DataFrame], suite: Suite) -> DataF
             .select("model", "column_name", "value", F.col("occurrences").cast("bigint")))
 
 
-def run_suite(models: dict[str, DataFrame], suite: Suite) -> DataFrame:
+def run_suite(models: dict[str, DataFrame], suite: Suite, keep_order: bool = False) -> DataFrame:
     """``model, check_name, column_name, failures, status`` for every rule of a suite.
 
     failures: failing rows for not_null and positive, distinct repeated values
@@ -309,4 +309,4 @@ def run_suite(models: dict[str, DataFrame], suite: Suite) -> DataFrame:
             .select("rule_no", "model", "check_name", "column_name",
                     failures.alias("failures"),
                     F.when(failures == 0, "pass").otherwise("fail").alias("status"))
-            .orderBy("rule_no").drop("rule_no"))
+            .orderBy("rule_no").drop(*([] if keep_order else ["rule_no"])))

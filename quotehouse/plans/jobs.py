@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.operators import incremental, load, marts, models, quality, reconcile, retry
-from quotehouse.plans import loads
+from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
+                                   retry)
+from quotehouse.plans import loads, refresh
 from quotehouse.sources import archive, responses
 from quotehouse.session import work_dir
 from quotehouse.sources.tables import scan_raw
@@ -487,3 +488,52 @@ def price_fact_catch_up(spark: SparkSession, root: str,
     path = f"{work_dir(spark, 'warehouse')}/core/fct_daily_prices"
     incremental.catch_up(spark, stg_daily_prices(spark, root), path, days[0], days[1])
     return incremental.fact_rows(spark, path)
+
+
+# ---------------------------------------------------------------- approximate analytics
+
+def approx_distinct_traders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct trading accounts per stock and day, with exact trade counts."""
+    return approx.distinct_traders(scan_raw(spark, root, "trades"))
+
+
+def approx_distinct_accounts_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct ordering accounts per sector, with exact order counts."""
+    return approx.distinct_accounts_by_sector(scan_raw(spark, root, "stock_orders"),
+                                              scan_raw(spark, root, "stocks"))
+
+
+def approx_trade_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trade amounts per stock."""
+    return approx.trade_amount_quantiles(scan_raw(spark, root, "trades"))
+
+
+def approx_top_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most-ordered stocks with their order counts."""
+    return approx.top_symbols(scan_raw(spark, root, "stock_orders"))
+
+
+# ---------------------------------------------------------------- publication and refresh
+
+def landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five landed raw tables of the warehouse models."""
+    return {t: scan_raw(spark, root, t)
+            for t in ["stocks", "accounts", "stock_orders", "trades", "daily_prices"]}
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the staging and core models as SQL views; report their row counts."""
+    return refresh.publish_views(spark, landed(spark, root))
+
+
+def publish_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Replace the four stored marts in full; report the rows each now holds."""
+    stored = refresh.publish_marts(spark, build_marts(spark, root, as_of),
+                                   f"{work_dir(spark, 'warehouse')}/mart")
+    return refresh.mart_row_counts(stored)
+
+
+def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The daily refresh into a fresh warehouse folder; returns the check report."""
+    return refresh.refresh_warehouse(spark, landed(spark, root), work_dir(spark, "warehouse"),
+                                     as_of)
