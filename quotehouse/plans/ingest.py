@@ -15,13 +15,14 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotehouse.operators.load import assign_price_ids, conform_bars, insert_if_absent
 from quotehouse.schemas import DAILY_PRICES
 from quotehouse.sources.archive import archive_json, archive_parquet
 from quotehouse.sources.responses import (classify_payloads, distinct_responses,
                                           flatten_daily_series)
-from quotehouse.storage import append_rows, read_or_empty
+from quotehouse.storage import read_or_empty, read_table, replace_partitions
 
 RAW_COLUMNS = [f.name for f in DAILY_PRICES.fields]
 
@@ -29,6 +30,14 @@ REPORT_COLUMNS = ["symbol", "ingest_date", "fetched_at", "status", "failed_stage
                   "rows_parsed", "rows_inserted"]
 
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("ingest_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("status", T.StringType()),
+    T.StructField("failed_stage", T.StringType()), T.StructField("rows_parsed", T.IntegerType()),
+    T.StructField("rows_inserted", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("batch", T.StringType())])
+
+
 class IngestFailed(RuntimeError):
     """Raised at the end of an ingest when any response failed."""
 
@@ -37,15 +46,26 @@ def appended_prices_path(warehouse: str) -> str:
     return f"{warehouse}/raw/daily_prices"
 
 
-def raw_prices(spark: SparkSession, landed_prices: DataFrame, warehouse: str) -> DataFrame:
-    """The raw price table: landed bars plus the bars appended by ingests."""
-    appended = read_or_empty(spark, appended_prices_path(warehouse), DAILY_PRICES)
+APPENDED_SCHEMA = T.StructType(list(DAILY_PRICES.fields)
+                               + [T.StructField("batch", T.StringType())])
+
+
+def raw_prices(spark: SparkSession, landed_prices: DataFrame, warehouse: str,
+               excluding_batch: str | None = None) -> DataFrame:
+    """The raw price table: landed bars plus the bars appended by ingests.
+
+    ``excluding_batch`` leaves out one batch's own appends, so a replayed
+    batch sees the table as it was before its first attempt.
+    """
+    appended = read_or_empty(spark, appended_prices_path(warehouse), APPENDED_SCHEMA)
+    if excluding_batch is not None:
+        appended = appended.filter(F.col("batch") != excluding_batch)
     return landed_prices.select(*RAW_COLUMNS).unionByName(appended.select(*RAW_COLUMNS))
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: DataFrame,
                      stocks: DataFrame, warehouse: str, loaded_at: dt.datetime,
-                     raise_on_failure: bool = False) -> DataFrame:
+                     batch: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Ingest one batch of landed responses; return the per-response report.
 
     Stages per response: ``fetch`` (status must be ok; ok bodies are archived
@@ -55,7 +75,12 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     appended when their (symbol, price_date) is not in the raw table yet, the
     earliest fetch winning; later corrections are ignored. Running the same
     input again inserts nothing.
+
+    The appended bars and the report rows are stored under ``batch`` (a new
+    tag per call by default) with dynamic partition overwrite: replaying a
+    batch that failed half-way rewrites exactly its own output.
     """
+    batch = batch or uuid.uuid4().hex
     archive = f"{warehouse}/archive"
     resp = classify_payloads(distinct_responses(responses)).drop("retryable")
     ok = resp.filter(F.col("status") == "ok")
@@ -75,17 +100,18 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     eligible = conformed.join(per_resp.filter("load_ok").select("symbol", "fetched_at"),
                               ["symbol", "fetched_at"], "left_semi")
 
-    target = raw_prices(spark, landed_prices, warehouse)
+    target = raw_prices(spark, landed_prices, warehouse, excluding_batch=batch)
     # Materialise the new bars before appending: re-evaluated after the append,
     # the anti-join would find them in the target.
     new = insert_if_absent(target, eligible, ["symbol", "price_date"], "fetched_at",
                            date_col="price_date").checkpoint(eager=True)
     start = target.agg(F.max("id")).first()[0] or 0
     with_ids = assign_price_ids(new, start)
-    append_rows(with_ids.select(F.col("price_id").alias("id"), "symbol", "price_date",
-                                "open_price", "high_price", "low_price", "close_price",
-                                "volume", "created_at"),
-                appended_prices_path(warehouse))
+    replace_partitions(with_ids.select(F.col("price_id").alias("id"), "symbol", "price_date",
+                                       "open_price", "high_price", "low_price",
+                                       "close_price", "volume", "created_at",
+                                       F.lit(batch).alias("batch")),
+                       appended_prices_path(warehouse), ["batch"])
 
     inserted = new.groupBy("symbol", "fetched_at").agg(F.count(F.lit(1)).alias("inserted"))
     report = (resp.select("symbol", "ingest_date", "fetched_at", "status")
@@ -100,13 +126,11 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
         .otherwise(0).cast("int").alias("rows_parsed"),
         F.coalesce("inserted", F.lit(0)).cast("int").alias("rows_inserted"))
     report_path = f"{warehouse}/reports/ingest"
-    run_id = uuid.uuid4().hex
-    append_rows(report.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
-                .withColumn("run_id", F.lit(run_id)), report_path)
+    replace_partitions(report.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+                       .withColumn("batch", F.lit(batch)), report_path, ["batch"])
     bars.unpersist()
-    stored = (report.sparkSession.read.parquet(report_path)
-              .filter(F.col("run_id") == run_id)
-              .select(*REPORT_COLUMNS))
+    stored = (read_table(spark, report_path, REPORT_SCHEMA)
+              .filter(F.col("batch") == batch).select(*REPORT_COLUMNS))
     if raise_on_failure and stored.filter(F.col("failed_stage").isNotNull()).limit(1).count():
         raise IngestFailed("some responses failed; see the ingest report")
     return stored

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
                                    retry)
 from quotehouse.plans import loads, refresh
+from quotehouse.streaming import jobs as streaming
 from quotehouse.sources import archive, responses
 from quotehouse.session import work_dir
 from quotehouse.sources.tables import scan_raw
@@ -537,3 +538,60 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     """The daily refresh into a fresh warehouse folder; returns the check report."""
     return refresh.refresh_warehouse(spark, landed(spark, root), work_dir(spark, "warehouse"),
                                      as_of)
+
+
+# ---------------------------------------------------------------- streaming
+
+def ingest_new_files(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Stream the landed response files through the ingest; return the appended bars."""
+    warehouse = work_dir(spark, "warehouse")
+    streaming.ingest_new_files(spark, streaming.landed_stream(spark, root, "quote_responses"),
+                               scan_raw(spark, root, "daily_prices"),
+                               scan_raw(spark, root, "stocks"), warehouse,
+                               f"{warehouse}/checkpoints/ingest_new_files", loaded_at)
+    from quotehouse.plans.ingest import APPENDED_SCHEMA, appended_prices_path
+    from quotehouse.storage import read_or_empty
+
+    return (read_or_empty(spark, appended_prices_path(warehouse), APPENDED_SCHEMA)
+            .select("symbol", "price_date", "open_price", "high_price", "low_price",
+                    "close_price", "volume"))
+
+
+def stream_daily_trading(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trading mart kept current from the trade stream; the stored mart."""
+    warehouse = work_dir(spark, "warehouse")
+    out = f"{warehouse}/mart/mart_daily_trading"
+    streaming.stream_daily_trading(spark, streaming.landed_stream(spark, root, "trades"),
+                                   stg_stocks(spark, root), out,
+                                   f"{warehouse}/checkpoints/stream_daily_trading")
+    return read_table(spark, out)
+
+
+def stream_account_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The account summary kept current from the trade stream; the stored mart."""
+    warehouse = work_dir(spark, "warehouse")
+    out = f"{warehouse}/mart/mart_account_summary"
+    streaming.stream_account_summary(spark, streaming.landed_stream(spark, root, "trades"),
+                                     stg_accounts(spark, root), out,
+                                     f"{warehouse}/checkpoints/stream_account_summary")
+    return read_table(spark, out)
+
+
+def stream_latest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's latest bar, kept from the bar stream; the stored table."""
+    warehouse = work_dir(spark, "warehouse")
+    out = f"{warehouse}/latest_prices"
+    streaming.stream_latest_prices(spark, streaming.landed_stream(spark, root, "daily_prices"),
+                                   out, f"{warehouse}/checkpoints/stream_latest_prices")
+    return read_table(spark, out)
+
+
+def stream_order_quarantine(spark: SparkSession, root: str,
+                            loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load listings and accounts, then stream orders in; return the raw orders loaded."""
+    warehouse = work_dir(spark, "warehouse")
+    loads.load_all(spark, extracts(spark, root), warehouse, loaded_at, upto="accounts")
+    streaming.stream_order_quarantine(spark, streaming.landed_stream(spark, root, "stock_orders"),
+                                      warehouse, f"{warehouse}/checkpoints/stream_orders",
+                                      loaded_at)
+    return streaming.streamed_orders(spark, warehouse)
