@@ -7,8 +7,8 @@ Layout below an archive root::
 
 Writes use dynamic partition overwrite, so rerunning a day replaces only
 that day's snapshots and archiving the same input twice gives the same
-archive. Rows are clustered by (symbol, ingest_date) before the write, so
-each snapshot is one file written by one task.
+archive. Rows are spread over the cores by a hash of (symbol, ingest_date)
+before the write, so each snapshot is one file written by one task.
 """
 
 from __future__ import annotations
@@ -36,6 +36,19 @@ PARQUET_SCHEMA = T.StructType([
 ])
 
 
+def _by_snapshot(df: DataFrame) -> DataFrame:
+    """Spread snapshots over the cluster's cores, each snapshot whole in one task.
+
+    Writing costs per file, not per byte: a few megabytes of snapshots make
+    thousands of small files. Left alone, adaptive execution would coalesce
+    that small input into one task writing every file in turn; an explicit
+    count on a hash of the snapshot key keeps the writers parallel and still
+    gives each (symbol, ingest_date) folder exactly one file.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, F.xxhash64("symbol", "ingest_date"))
+
+
 def latest_per_day(df: DataFrame) -> DataFrame:
     """Rows of the latest fetched_at within each (symbol, ingest_date)."""
     w = Window.partitionBy("symbol", "ingest_date").orderBy(F.col("fetched_at").desc())
@@ -49,7 +62,7 @@ def archive_json(ok_responses: DataFrame, root: str) -> None:
     earlier snapshot.
     """
     snapshots = latest_per_day(ok_responses.select("symbol", "ingest_date", "fetched_at", "body"))
-    (snapshots.repartition("symbol", "ingest_date")
+    (_by_snapshot(snapshots)
      .select("body", "symbol", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol", "ingest_date").text(f"{root}/json"))
@@ -72,7 +85,7 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
     stored as the double nearest to their text.
     """
     snap = latest_per_day(bars)
-    (snap.repartition("symbol", "ingest_date")
+    (_by_snapshot(snap)
      .select("price_date",
              *[F.col(c).cast("double").alias(c)
                for c in ("open_price", "high_price", "low_price", "close_price")],
@@ -99,9 +112,6 @@ def replay_archive(spark: SparkSession, root: str) -> DataFrame:
     prices = ["open_price", "high_price", "low_price", "close_price"]
     first = (bars.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
              .select("symbol", "price_date", *[cents(F.col(c)).alias(c) for c in prices],
-                     "volume", "ingest_date",
-                     *[F.col(c).isNotNull().alias(f"_{c}") for c in prices]))
-    fits = F.lit(True)
-    for c in prices:
-        fits = fits & (~F.col(f"_{c}") | F.col(c).isNotNull())
-    return first.filter(fits).select("symbol", "price_date", *prices, "volume", "ingest_date")
+                     "volume", "ingest_date"))
+    # Parsed prices are never NULL, so a NULL here is a price that overflowed.
+    return first.dropna(subset=prices)
