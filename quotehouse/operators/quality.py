@@ -12,6 +12,9 @@ suite functions run many rules with few passes:
 * relationship rules of all models: child values are counted per value
   first (a hot key becomes one row), then one anti-join against the union
   of parent keys.
+
+``run_suite`` goes further for the gate: one scan per model emits every
+finding of every rule, and a single aggregation counts them all.
 """
 
 from __future__ import annotations
@@ -270,42 +273,87 @@ def relationship_violations(models: dict[str, DataFrame], suite: Suite) -> DataF
             .select("model", "column_name", "value", F.col("occurrences").cast("bigint")))
 
 
+def _rules_table(spark: SparkSession, suite: Suite) -> DataFrame:
+    schema = T.StructType([T.StructField("rule_no", T.IntegerType()),
+                           T.StructField("model", T.StringType()),
+                           T.StructField("check_name", T.StringType()),
+                           T.StructField("column_name", T.StringType()),
+                           T.StructField("parent", T.StringType())])
+    return spark.createDataFrame(
+        [(i, r.model, r.check, r.column, ".".join(r.parent) if r.parent else None)
+         for i, r in enumerate(suite.rules)], schema)
+
+
+def suite_findings(models: dict[str, DataFrame], suite: Suite) -> DataFrame:
+    """Every finding of a suite from one scan per model, counted in one aggregation.
+
+    Each model row emits ``(rule_no, value)`` entries: a failing row of a
+    not-null or positive rule (value NULL), its key value for a unique rule,
+    an off-list value for an accepted-values rule, and its non-NULL foreign
+    key for a relationship rule. Entries are counted per (rule_no, value)
+    with map-side combining (a hot value reaches the shuffle once per task);
+    the rule's names are attached afterwards from the small rule table.
+    """
+    spark = next(iter(models.values())).sparkSession
+    frames = []
+    for model in dict.fromkeys(r.model for r in suite.rules):
+        entries = []
+        for i, r in enumerate(suite.rules):
+            if r.model != model:
+                continue
+            c = F.col(r.column)
+            if r.check == "not_null":
+                cond, value = c.isNull(), F.lit(None).cast("string")
+            elif r.check == "positive":
+                cond, value = c <= 0, F.lit(None).cast("string")
+            elif r.check == "accepted_values":
+                cond, value = c.isNotNull() & ~c.isin(list(r.values)), c.cast("string")
+            else:
+                cond, value = c.isNotNull(), c.cast("string")
+            entries.append(F.when(cond, F.struct(F.lit(i).alias("rule_no"),
+                                                 value.alias("value"))))
+        # explode, then drop the NULL entries: both stay in generated code,
+        # where a lambda over the array would be interpreted per row.
+        frames.append(models[model].select(F.explode(F.array(*entries)).alias("f"))
+                      .filter(F.col("f").isNotNull()).select("f.*"))
+    counted = (reduce(DataFrame.unionByName, frames)
+               .groupBy("rule_no", "value").agg(F.count(F.lit(1)).alias("occurrences")))
+    return counted.join(F.broadcast(_rules_table(spark, suite)), "rule_no")
+
+
 def run_suite(models: dict[str, DataFrame], suite: Suite, keep_order: bool = False) -> DataFrame:
     """``model, check_name, column_name, failures, status`` for every rule of a suite.
 
     failures: failing rows for not_null and positive, distinct repeated values
     for unique, distinct failing values for accepted_values, failing child
     rows for relationships. status is 'pass' at zero failures, else 'fail'.
+    With ``keep_order`` the rule's position in the suite is kept as ``rule_no``.
+
+    One scan per model feeds one aggregation (:func:`suite_findings`); the
+    relationship findings then meet the parent keys in a single anti-join.
     """
     spark = next(iter(models.values())).sparkSession
-    counted = [row_rule_counts(models, suite)]
-    if suite.of("unique"):
-        counted.append(unique_violations(models, suite).groupBy("model", "column_name")
-                       .agg(F.count(F.lit(1)).alias("failures"))
-                       .select("model", F.lit("unique").alias("check_name"), "column_name",
-                               "failures"))
-    if suite.of("accepted_values"):
-        counted.append(accepted_value_violations(models, suite)
-                       .groupBy("model", "column_name")
-                       .agg(F.count(F.lit(1)).alias("failures"))
-                       .select("model", F.lit("accepted_values").alias("check_name"),
-                               "column_name", "failures"))
-    if suite.of("relationships"):
-        counted.append(relationship_violations(models, suite)
-                       .groupBy("model", "column_name")
-                       .agg(F.sum("occurrences").alias("failures"))
-                       .select("model", F.lit("relationships").alias("check_name"),
-                               "column_name", "failures"))
-    found = reduce(DataFrame.unionByName, counted)
-    order = T.StructType([T.StructField("rule_no", T.IntegerType()),
-                          T.StructField("model", T.StringType()),
-                          T.StructField("check_name", T.StringType()),
-                          T.StructField("column_name", T.StringType())])
-    declared = spark.createDataFrame(
-        [(i, r.model, r.check, r.column) for i, r in enumerate(suite.rules)], order)
+    found = suite_findings(models, suite)
+    check = F.col("check_name")
+    plain = found.filter(check != "relationships").filter(
+        (check != "unique") | (F.col("occurrences") > 1))
+    per_rule = [plain.groupBy("model", "check_name", "column_name").agg(
+        F.sum(F.when(check.isin("not_null", "positive"), F.col("occurrences"))
+              .otherwise(F.lit(1))).alias("failures"))]
+    rels = suite.of("relationships")
+    if rels:
+        parents = [models[m].select(F.lit(f"{m}.{c}").alias("parent"),
+                                    F.col(c).cast("string").alias("value"))
+                   for m, c in dict.fromkeys(r.parent for r in rels)]
+        keys = reduce(DataFrame.unionByName, parents).filter(F.col("value").isNotNull()).distinct()
+        orphans = (found.filter(check == "relationships")
+                   .join(keys, ["parent", "value"], "left_anti"))
+        per_rule.append(orphans.groupBy("model", "check_name", "column_name")
+                        .agg(F.sum("occurrences").alias("failures")))
+    counted = reduce(DataFrame.unionByName, per_rule)
+    declared = _rules_table(spark, suite).drop("parent")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
-    return (declared.join(found,
-                          ["model", "check_name", "column_name"], "left")
+    return (declared.join(counted, ["model", "check_name", "column_name"], "left")
             .select("rule_no", "model", "check_name", "column_name",
                     failures.alias("failures"),
                     F.when(failures == 0, "pass").otherwise("fail").alias("status"))
