@@ -42,7 +42,9 @@ def payload_status(body: Column) -> Column:
     top = top_level(body)
     keys = F.map_keys(top)
     info = F.lower(F.try_element_at(top, F.lit("Information")))
-    return (F.when(top.isNull(), "unexpected")
+    # The parser stops after the first object; text after it makes the body invalid.
+    whole = body.rlike(r"\}\s*$")
+    return (F.when(top.isNull() | ~whole, "unexpected")
             .when(F.array_contains(keys, "Note"), "rate_limited")
             .when(F.array_contains(keys, "Information"),
                   F.when(info.contains("demo") | info.contains("api key"), "bad_key")

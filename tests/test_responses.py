@@ -163,6 +163,8 @@ def test_made_up_bodies(spark):
         "I": good.replace('"1. open": "100.0000", ', ''),
         "J": good.replace('"99.5000"', '"N/A"'),
         "K": '{"Information": "the DEMO key is limited"}',
+        "L": '{"Time Series (Daily)": {}} trailing text',
+        "M": '[1, 2]',
     }
     df = spark.createDataFrame([(s, t.date(), t, b) for s, b in bodies.items()], QUOTE_RESPONSES)
     status = {r.symbol: (r.status, r.retryable)
@@ -170,7 +172,8 @@ def test_made_up_bodies(spark):
     assert status == {"A": ("ok", False), "B": ("rate_limited", True), "C": ("bad_key", False),
                       "D": ("quota_exhausted", True), "E": ("unexpected", False),
                       "F": ("unexpected", False), "G": ("ok", False), "H": ("ok", False),
-                      "I": ("ok", False), "J": ("ok", False), "K": ("bad_key", False)}
+                      "I": ("ok", False), "J": ("ok", False), "K": ("bad_key", False),
+                      "L": ("unexpected", False), "M": ("unexpected", False)}
     flat = responses.flatten_daily_series(df).collect()
     assert [r.symbol for r in flat] == ["A"]
     conformed = load.conform_bars(responses.flatten_daily_series(df), t).collect()[0]
