@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotehouse.functions.times import ntz
 from quotehouse.schemas import STG_PRICE_COLUMNS
+from quotehouse.session import ensure_checkpoint_root
 from quotehouse.storage import (append_rows, read_table, replace_partitions, replace_table,
                                 table_exists)
 
@@ -58,7 +60,7 @@ def raw_as_of(raw_prices: DataFrame, before: dt.datetime) -> DataFrame:
 
     Rows without a load time are never seen.
     """
-    return raw_prices.filter(F.col("created_at") < F.lit(before).cast("timestamp_ntz"))
+    return raw_prices.filter(F.col("created_at") < ntz(before))
 
 
 def watermark(target: DataFrame, col: str = "price_date"):
@@ -94,6 +96,7 @@ def merge_upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "p
         replace_table(delta, path, [PARTITION])
         return
     target = read_fact(spark, path)
+    ensure_checkpoint_root(spark)
     keys = delta.select(key)
     hit = target.join(keys, key, "left_semi").select(PARTITION)
     touched = delta.select(PARTITION).unionByName(hit).distinct()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotehouse.functions.money import cents
+from quotehouse.functions.times import ntz
 
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
@@ -34,7 +35,7 @@ def conform_bars(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     over = over | F.coalesce(F.char_length("symbol") > 10, F.lit(False))
     rest = [c for c in bars.columns if c not in PRICES + ["volume"]]
     return bars.select(*rest, *[cents(F.col(c)).alias(c) for c in PRICES], "volume",
-                       F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+                       ntz(loaded_at).alias("created_at"),
                        over.alias("overflow"))
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse.functions.times import ntz
 
 def source_freshness(load_times: dict[str, DataFrame], now: dt.datetime,
                      warn_after_hours: float = 24, error_after_hours: float = 48) -> DataFrame:
@@ -16,7 +17,7 @@ def source_freshness(load_times: dict[str, DataFrame], now: dt.datetime,
     ``load_times`` maps a table name to a one-column frame of its load times.
     A table with no load time at all is an error.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz(now)
     frames = []
     for name, df in load_times.items():
         col = df.columns[0]

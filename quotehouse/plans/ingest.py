@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotehouse.functions.times import ntz
 from quotehouse.operators.load import assign_price_ids, conform_bars, insert_if_absent
 from quotehouse.schemas import DAILY_PRICES
+from quotehouse.session import ensure_checkpoint_root
 from quotehouse.sources.archive import archive_json, archive_parquet
 from quotehouse.sources.responses import (classify_payloads, distinct_responses,
                                           flatten_daily_series)
@@ -81,6 +83,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     batch that failed half-way rewrites exactly its own output.
     """
     batch = batch or uuid.uuid4().hex
+    ensure_checkpoint_root(spark)
     archive = f"{warehouse}/archive"
     resp = classify_payloads(distinct_responses(responses)).drop("retryable")
     ok = resp.filter(F.col("status") == "ok")
@@ -126,7 +129,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
         .otherwise(0).cast("int").alias("rows_parsed"),
         F.coalesce("inserted", F.lit(0)).cast("int").alias("rows_inserted"))
     report_path = f"{warehouse}/reports/ingest"
-    replace_partitions(report.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    replace_partitions(report.withColumn("loaded_at", ntz(loaded_at))
                        .withColumn("batch", F.lit(batch)), report_path, ["batch"])
     bars.unpersist()
     stored = (read_table(spark, report_path, REPORT_SCHEMA)

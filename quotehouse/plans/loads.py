@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotehouse.functions.times import ntz
 from quotehouse.operators.load import enforce_constraints
 from quotehouse.schemas import KEYS, MAX_LENGTHS, NOT_NULL, RAW_TABLES
+from quotehouse.session import ensure_checkpoint_root
 from quotehouse.storage import append_rows, read_or_empty, table_exists
 
 # Foreign keys of each raw table: column -> (parent table, parent column).
@@ -70,11 +72,12 @@ def store_checked(spark: SparkSession, checked: DataFrame, table: str, warehouse
     it holds (it is compared with the tables it is appended to).
     """
     key = KEYS[table]
+    ensure_checkpoint_root(spark)
     checked = checked.checkpoint(eager=True)
     accepted = checked.filter(F.size("reasons") == 0).drop("reasons")
     if table in FILL_CREATED_AT:
         accepted = accepted.withColumn(
-            "created_at", F.coalesce("created_at", F.lit(loaded_at).cast("timestamp_ntz")))
+            "created_at", F.coalesce("created_at", ntz(loaded_at)))
     raw = raw_path(warehouse, table)
     if table_exists(spark, raw):
         accepted = accepted.join(read_raw(spark, warehouse, table).select(key), key, "left_anti")

@@ -64,11 +64,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when unset, one below the SQL warehouse folder.
+
+    ``spark.sql.warehouse.dir`` is where the session keeps managed tables, so
+    on a cluster it is shared storage, never a machine-local temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_quotehouse_checkpoints")
+    return checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the warehouse jobs store their tables "
-            "in that shared folder")
+    root = ensure_checkpoint_root(spark)
     return f"{root.rstrip('/')}/quotehouse/{job}/{uuid.uuid4().hex}"

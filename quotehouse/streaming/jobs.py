@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from quotehouse.operators import marts, models
 from quotehouse.plans import ingest, loads
 from quotehouse.schemas import RAW_TABLES
+from quotehouse.session import ensure_checkpoint_root
 from quotehouse.storage import read_or_empty, replace_partitions, replace_table
 
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
@@ -152,6 +153,7 @@ def stream_order_quarantine(spark: SparkSession, orders: DataFrame, warehouse: s
     only its own rows and nothing is appended twice.
     """
     _state_store(spark)
+    ensure_checkpoint_root(spark)
     table = "stock_orders"
 
     def each(batch: DataFrame, batch_id: int) -> None:
