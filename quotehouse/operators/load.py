@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotehouse.functions.arrays import present_codes
 from quotehouse.functions.money import cents
 from quotehouse.functions.times import ntz
 
@@ -121,6 +122,6 @@ def enforce_constraints(batch: DataFrame, key: str, not_null: list[str],
         out = out.join(known, col, "left")
         codes.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(),
                             F.lit(f"missing_parent:{col}")))
-    reasons = F.array_sort(F.array_distinct(F.filter(F.array(*codes), lambda x: x.isNotNull())))
+    reasons = present_codes(*codes)
     flags = [c for c in out.columns if c.startswith("_has_parent_")]
     return out.withColumn("reasons", reasons).drop(*flags).select(*batch.columns, "reasons")

@@ -231,8 +231,8 @@ def accepted_value_violations(models: dict[str, DataFrame], suite: Suite) -> Dat
                         F.struct(F.lit(r.column).alias("column_name"),
                                  F.col(r.column).cast("string").alias("value")))
                  for r in rules]
-        bad = F.filter(F.array(*pairs), lambda x: x.isNotNull())
-        frames.append(models[model].select(F.explode(bad).alias("p"))
+        frames.append(models[model].select(F.explode(F.array(*pairs)).alias("p"))
+                      .filter(F.col("p").isNotNull())
                       .groupBy("p.column_name", "p.value")
                       .agg(F.count(F.lit(1)).alias("occurrences"))
                       .select(F.lit(model).alias("model"), "column_name", "value",
@@ -258,8 +258,8 @@ def relationship_violations(models: dict[str, DataFrame], suite: Suite) -> DataF
                                 F.lit(".".join(r.parent)).alias("parent"),
                                 F.col(r.column).cast("string").alias("value")))
                 for r in mine]
-        children.append(models[model].select(
-            F.explode(F.filter(F.array(*refs), lambda x: x.isNotNull())).alias("p"))
+        children.append(models[model].select(F.explode(F.array(*refs)).alias("p"))
+            .filter(F.col("p").isNotNull())
             .groupBy("p.column_name", "p.parent", "p.value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .select(F.lit(model).alias("model"), "column_name", "parent", "value",

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse.functions.arrays import present_codes
 from quotehouse.functions.times import ntz
 
 def source_freshness(load_times: dict[str, DataFrame], now: dt.datetime,
@@ -67,7 +68,7 @@ def trades_against_orders(trades: DataFrame, orders: DataFrame) -> DataFrame:
                "amount_mismatch"),
     ]
     problems = F.when(F.col("o_found").isNull(), F.array(F.lit("missing_order"))).otherwise(
-        F.array_sort(F.filter(F.array(*codes), lambda x: x.isNotNull())))
+        present_codes(*codes))
     return (j.select("trade_id", problems.alias("problems"))
             .filter(F.size("problems") > 0))
 

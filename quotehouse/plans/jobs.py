@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotehouse.functions.arrays import present_codes
 from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
                                    retry)
 from quotehouse.plans import loads, refresh
@@ -289,9 +290,9 @@ def replay_matches_live(spark: SparkSession, root: str) -> DataFrame:
     live = scan_raw(spark, root, "daily_prices")
     cols = ["open_price", "high_price", "low_price", "close_price", "volume"]
     joined = live.alias("l").join(replay.alias("r"), ["symbol", "price_date"])
-    diffs = F.filter(F.array(*[F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c))
-                               for c in cols]), lambda x: x.isNotNull())
-    return (joined.select("symbol", "price_date", F.array_sort(diffs).alias("differing"),
+    diffs = present_codes(*[F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c))
+                            for c in cols])
+    return (joined.select("symbol", "price_date", diffs.alias("differing"),
                           F.col("l.close_price").alias("live_close"),
                           F.col("r.close_price").alias("replay_close"))
             .filter(F.size("differing") > 0))

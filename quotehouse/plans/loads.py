@@ -117,9 +117,8 @@ def overlong_values(extracts: dict[str, DataFrame]) -> DataFrame:
                         F.struct(F.lit(c).alias("column_name"),
                                  F.char_length(c).cast("int").alias("length")))
                  for c, n in limits.items()]
-        frames.append(df.select(F.col(key).alias("row_key"),
-                                F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull()))
-                                .alias("c"))
+        frames.append(df.select(F.col(key).alias("row_key"), F.explode(F.array(*cells)).alias("c"))
+                      .filter(F.col("c").isNotNull())
                       .select(F.lit(table).alias("table_name"), "c.column_name", "row_key",
                               "c.length"))
     out = frames[0]

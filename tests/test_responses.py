@@ -189,3 +189,20 @@ def test_overflowing_price_is_flagged(spark):
     rows = {r.symbol: r for r in load.conform_bars(responses.flatten_daily_series(df), t).collect()}
     assert rows["X"].overflow and rows["X"].open_price is None
     assert rows["LONGSYMBOL11"].overflow
+
+
+def test_replay_matches_live_reports_differing_columns(spark):
+    root = _root("sf0.01")
+    replayed = bf.replay(root)
+    cols = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    want = {}
+    for r in bf.table(root, "daily_prices"):
+        key = (r["symbol"], r["price_date"])
+        if key in replayed:
+            rep = replayed[key]
+            diff = sorted(c for i, c in enumerate(cols) if r[c] != rep[i])
+            if diff:
+                want[key] = (diff, r["close_price"], rep[3])
+    got = {(r.symbol, r.price_date): (list(r.differing), r.live_close, r.replay_close)
+           for r in jobs.replay_matches_live(spark, root).collect()}
+    assert got == want and want
