@@ -8,6 +8,7 @@
 * ``assign_price_ids``: unique, stable ids above the target's largest id.
 * ``enforce_constraints``: NOT NULL, declared lengths and foreign keys, with
   every reason that applies recorded for a rejected row.
+* ``conform_schema``: any batch to a raw table's declared types.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotehouse.functions.arrays import present_codes
 from quotehouse.functions.money import cents
 from quotehouse.functions.times import ntz
+from quotehouse.schemas import MAX_LENGTHS, RAW_TABLES
 
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
@@ -125,3 +128,30 @@ def enforce_constraints(batch: DataFrame, key: str, not_null: list[str],
     reasons = present_codes(*codes)
     flags = [c for c in out.columns if c.startswith("_has_parent_")]
     return out.withColumn("reasons", reasons).drop(*flags).select(*batch.columns, "reasons")
+
+
+def conform_schema(batch: DataFrame, table: str, loaded_at: dt.datetime) -> DataFrame:
+    """Cast a batch to the declared types of a raw table, as an insert would.
+
+    Money is rounded to its declared scale (halves away from zero); a value
+    that does not fit its type becomes NULL and is named in ``conform_issues``
+    as ``overflow:COLUMN``; a string longer than declared is named as
+    ``too_long:COLUMN`` (kept, for the load rules to refuse); an omitted
+    ``created_at`` becomes ``loaded_at``. Columns missing from the batch are NULL.
+    """
+    issues: list[Column] = []
+    cols = []
+    for f in RAW_TABLES[table].fields:
+        src = F.col(f.name) if f.name in batch.columns else F.lit(None)
+        if isinstance(f.dataType, T.DecimalType):
+            value = F.round(src.try_cast("decimal(38,18)"), f.dataType.scale).try_cast(f.dataType)
+        else:
+            value = src.try_cast(f.dataType)
+        if f.name == "created_at":
+            value = F.coalesce(value, ntz(loaded_at))
+        issues.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"overflow:{f.name}")))
+        limit = MAX_LENGTHS.get(table, {}).get(f.name)
+        if limit:
+            issues.append(F.when(F.char_length(value) > limit, F.lit(f"too_long:{f.name}")))
+        cols.append(value.alias(f.name))
+    return batch.select(*cols, present_codes(*issues).alias("conform_issues"))

@@ -12,12 +12,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotehouse.functions.money import exact_mean, price_change, price_change_pct
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
+    """The row with the greatest ``order_by`` of each key (ties broken arbitrarily).
+
+    A ranked window whose filter Spark plans as a per-partition group limit
+    before the shuffle, so at most one row per key per task is exchanged.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last())
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
 def account_trade_totals(trades: DataFrame) -> DataFrame:
     """Per account: trade count, summed amount (buys and sells added), first and last time."""
     return (trades.filter(F.col("account_id").isNotNull())

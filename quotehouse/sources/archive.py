@@ -100,14 +100,25 @@ def read_parquet_archive(spark: SparkSession, root: str) -> DataFrame:
                     "low_price", "close_price", "volume"))
 
 
-def replay_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild raw daily bars from the JSON archive alone.
+def replay_archive(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """Rebuild raw daily bars from the archive alone (``fmt`` 'json' or 'parquet').
 
-    Each snapshot is flattened; for each (symbol, price_date) the bar of the
+    Each JSON snapshot is flattened (the Parquet snapshots hold the parsed
+    bars, prices as doubles); for each (symbol, price_date) the bar of the
     earliest ingest day wins. Prices are rounded to cents; a bar whose price
     does not fit ``decimal(10,2)`` is dropped. Symbols are kept as archived.
     """
-    bars = flatten_daily_series(read_json_archive(spark, root), keep=["symbol", "ingest_date"])
+    if fmt == "json":
+        bars = flatten_daily_series(read_json_archive(spark, root),
+                                    keep=["symbol", "ingest_date"])
+    elif fmt == "parquet":
+        # A double converts to decimal through its shortest text, 101.995 stays 101.995.
+        bars = read_parquet_archive(spark, root).select(
+            "symbol", "ingest_date", "price_date",
+            *[F.col(c).cast("decimal(18,6)").alias(c)
+              for c in ("open_price", "high_price", "low_price", "close_price")], "volume")
+    else:
+        raise ValueError(f"unknown archive format: {fmt}")
     w = Window.partitionBy("symbol", "price_date").orderBy("ingest_date")
     prices = ["open_price", "high_price", "low_price", "close_price"]
     first = (bars.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")

@@ -206,3 +206,47 @@ def test_replay_matches_live_reports_differing_columns(spark):
     got = {(r.symbol, r.price_date): (list(r.differing), r.live_close, r.replay_close)
            for r in jobs.replay_matches_live(spark, root).collect()}
     assert got == want and want
+
+
+def test_parquet_archive_replays_like_json(spark, tmp_path):
+    root = _root("sf0.01")
+    folder = str(tmp_path / "archive")
+    archive.archive_parquet(jobs.flatten_daily_series(spark, root), folder)
+    from_parquet = {(r.symbol, r.price_date): tuple(r)[2:7]
+                    for r in archive.replay_archive(spark, folder, fmt="parquet").collect()}
+    # The Parquet snapshot of a day is the latest parsed fetch, so compare it
+    # with a replay of the same snapshots' bars.
+    latest = {}
+    for r in sorted(bf.distinct_responses(root), key=lambda r: r["fetched_at"]):
+        if bf.status(r["body"]) == "ok" and bf.bars(r["body"]):
+            latest[(r["symbol"], r["ingest_date"])] = bf.bars(r["body"])
+    want = {}
+    for (s, day), bars in sorted(latest.items(), key=lambda kv: kv[0][1]):
+        for b in bars:
+            want.setdefault((s, b[0]), (*[bf.cents(p) for p in b[1:5]], b[5]))
+    assert from_parquet == want
+
+
+def test_conform_schema_casts_and_flags(spark):
+    from quotehouse.operators.load import conform_schema
+
+    # Rows made up for the test: an over-long symbol, an amount that does not fit.
+    batch = spark.createDataFrame(
+        [("T1", "O1", "A1", "SYMBOLTOOLONG", "buy", "5", "1.005", "12345678901234.99", None)],
+        "trade_id string, order_id string, account_id string, symbol string, trade_type string,"
+        " quantity string, price string, total_amount string, traded_at string")
+    row = conform_schema(batch, "trades", dt.datetime(2025, 1, 1)).collect()[0]
+    assert row.quantity == 5 and row.price == Decimal("1.01")
+    assert row.total_amount is None
+    assert row.conform_issues == ["overflow:total_amount", "too_long:symbol"]
+
+
+def test_latest_per_key(spark):
+    from quotehouse.operators.marts import latest_per_key
+
+    bars = jobs.stg_daily_prices(spark, _root("sf0.01"))
+    got = {r.symbol: r.price_date for r in latest_per_key(bars, ["symbol"], "price_date").collect()}
+    want = {}
+    for r in bf.table(_root("sf0.01"), "daily_prices"):
+        want[r["symbol"]] = max(want.get(r["symbol"], r["price_date"]), r["price_date"])
+    assert got == want
