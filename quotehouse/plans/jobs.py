@@ -565,7 +565,7 @@ def stream_daily_trading(spark: SparkSession, root: str) -> DataFrame:
     streaming.stream_daily_trading(spark, streaming.landed_stream(spark, root, "trades"),
                                    stg_stocks(spark, root), out,
                                    f"{warehouse}/checkpoints/stream_daily_trading")
-    return read_table(spark, out)
+    return streaming.read_daily_trading(spark, out)
 
 
 def stream_account_summary(spark: SparkSession, root: str) -> DataFrame:

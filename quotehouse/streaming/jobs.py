@@ -79,21 +79,54 @@ def _deduplicated_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(["trade_id"])
 
 
+DAILY_TRADING_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("total_trades", T.LongType()),
+    T.StructField("total_quantity", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(25, 2)),
+    T.StructField("avg_price", T.DecimalType(10, 2)),
+    T.StructField("trade_date", T.DateType()),
+])
+DAILY_TRADING_COLUMNS = ["trade_date", "symbol", "company_name", "sector", "exchange",
+                         "total_trades", "total_quantity", "total_amount", "avg_price"]
+
+
+def read_daily_trading(spark: SparkSession, path: str) -> DataFrame:
+    """The stored streaming mart, columns in mart order."""
+    return read_or_empty(spark, path, DAILY_TRADING_SCHEMA).select(*DAILY_TRADING_COLUMNS)
+
+
 def stream_daily_trading(spark: SparkSession, trades: DataFrame, stocks: DataFrame,
                          out_path: str, checkpoint: str) -> None:
     """Keep the daily trading mart current from a trade stream.
 
-    The per-(day, symbol) sums are streaming state; after each micro-batch
-    the whole mart is rewritten from them (complete mode), with the stock
-    attributes joined from the static dimension.
+    The per-(day, symbol) sums are streaming state; each micro-batch emits
+    only the groups it changed (update mode), which are merged into the
+    stored mart, partitioned by trade_date: the touched days are rewritten
+    (their unchanged groups kept, changed ones replaced) and every other day
+    stays as it was. A replayed batch rewrites the same days with the same rows.
     """
     _state_store(spark)
+    ensure_checkpoint_root(spark)
     totals = marts.daily_symbol_totals(_deduplicated_trades(trades))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        replace_table(marts.finish_daily_trading(batch, stocks), out_path)
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(each)
+        changed = marts.finish_daily_trading(batch, stocks).checkpoint(eager=True)
+        stored = read_daily_trading(spark, out_path)
+        days = changed.select("trade_date").distinct()
+        same_day = stored.join(days, stored["trade_date"].eqNullSafe(days["trade_date"]),
+                               "left_semi")
+        keys = changed.select("trade_date", "symbol")
+        kept = same_day.join(keys, stored["trade_date"].eqNullSafe(keys["trade_date"])
+                             & stored["symbol"].eqNullSafe(keys["symbol"]), "left_anti")
+        content = kept.unionByName(changed).checkpoint(eager=True)
+        replace_partitions(content.select(*DAILY_TRADING_SCHEMA.fieldNames()), out_path,
+                           ["trade_date"])
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
 
 

@@ -57,7 +57,7 @@ def test_daily_trading_stream_survives_restarts(spark, tmp_path):
                                    stocks, out, ck)
     trades = scan_raw(spark, data_dir("sf0.01"), "trades").dropDuplicates(["trade_id"])
     want = _sorted(marts.mart_daily_trading(trades, stocks).collect())
-    got = _sorted(read_table(spark, out).collect())
+    got = _sorted(streaming.read_daily_trading(spark, out).collect())
     assert got == want
 
 
