@@ -85,7 +85,9 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     batch = batch or uuid.uuid4().hex
     ensure_checkpoint_root(spark)
     archive = f"{warehouse}/archive"
-    resp = classify_payloads(distinct_responses(responses)).drop("retryable")
+    # The classified batch feeds the archive, the parser and the report.
+    resp = (classify_payloads(distinct_responses(responses)).drop("retryable")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     ok = resp.filter(F.col("status") == "ok")
     archive_json(ok, archive)
 
@@ -132,6 +134,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     replace_partitions(report.withColumn("loaded_at", ntz(loaded_at))
                        .withColumn("batch", F.lit(batch)), report_path, ["batch"])
     bars.unpersist()
+    resp.unpersist()
     stored = (read_table(spark, report_path, REPORT_SCHEMA)
               .filter(F.col("batch") == batch).select(*REPORT_COLUMNS))
     if raise_on_failure and stored.filter(F.col("failed_stage").isNotNull()).limit(1).count():
