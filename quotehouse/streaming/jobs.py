@@ -23,7 +23,7 @@ from quotehouse.operators import marts, models
 from quotehouse.plans import ingest, loads
 from quotehouse.schemas import RAW_TABLES
 from quotehouse.session import ensure_checkpoint_root
-from quotehouse.storage import read_or_empty, replace_partitions, replace_table
+from quotehouse.storage import read_or_empty, replace_partitions, replace_table, table_exists
 
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
@@ -114,17 +114,23 @@ def stream_daily_trading(spark: SparkSession, trades: DataFrame, stocks: DataFra
     totals = marts.daily_symbol_totals(_deduplicated_trades(trades))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        changed = marts.finish_daily_trading(batch, stocks).checkpoint(eager=True)
-        stored = read_daily_trading(spark, out_path)
-        days = changed.select("trade_date").distinct()
-        same_day = stored.join(days, stored["trade_date"].eqNullSafe(days["trade_date"]),
-                               "left_semi")
-        keys = changed.select("trade_date", "symbol")
-        kept = same_day.join(keys, stored["trade_date"].eqNullSafe(keys["trade_date"])
-                             & stored["symbol"].eqNullSafe(keys["symbol"]), "left_anti")
-        content = kept.unionByName(changed).checkpoint(eager=True)
-        replace_partitions(content.select(*DAILY_TRADING_SCHEMA.fieldNames()), out_path,
-                           ["trade_date"])
+        changed = marts.finish_daily_trading(batch, stocks).persist()
+        content = changed
+        if table_exists(spark, out_path):
+            stored = read_daily_trading(spark, out_path)
+            days = changed.select("trade_date").distinct()
+            same_day = stored.join(days, stored["trade_date"].eqNullSafe(days["trade_date"]),
+                                   "left_semi")
+            keys = changed.select("trade_date", "symbol")
+            kept = same_day.join(keys, stored["trade_date"].eqNullSafe(keys["trade_date"])
+                                 & stored["symbol"].eqNullSafe(keys["symbol"]), "left_anti")
+            # Checkpointed so the overwrite does not read the files it replaces.
+            content = kept.unionByName(changed).checkpoint(eager=True)
+        # One task per day folder's rows, spread over all cores.
+        n = spark.sparkContext.defaultParallelism
+        replace_partitions(content.repartition(n, "trade_date")
+                           .select(*DAILY_TRADING_SCHEMA.fieldNames()), out_path, ["trade_date"])
+        changed.unpersist()
 
     _run(totals.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
