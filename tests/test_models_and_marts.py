@@ -28,6 +28,7 @@ def test_job_matches_reference_sql(spark, root, name):
 
 
 def _example(spark):
+    # A small hand-worked example, made up for the test.
     d, ts = dt.date, dt.datetime
     stocks = spark.createDataFrame([
         ("AAA", "A Co", "Technology", "NASDAQ", None),

@@ -15,6 +15,7 @@ D, TS = dt.date(2024, 3, 28), dt.datetime(2024, 3, 28, 22, 0)
 
 
 def _tables(spark, stocks=None, accounts=None, orders=None, trades=None, bars=None):
+    # Rows made up for the test: one clean row per table unless a test plants a fault.
     stocks = stocks or [("AAA", "A Co", "Technology", "NASDAQ", TS)]
     accounts = accounts or [("ACC1", "One", "a@x", "individual", Decimal("10.00"), TS)]
     orders = orders or [("O1", "ACC1", "AAA", "buy", 5, Decimal("2.00"), "filled", TS)]
