@@ -5,7 +5,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import math
 import os
@@ -70,4 +69,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert not diffs, diffs[:5]
 
 
-__all__ = ["data_dir", "rows_of", "duckdb_rows", "assert_same_rows", "dt"]
+__all__ = ["data_dir", "rows_of", "duckdb_rows", "assert_same_rows"]

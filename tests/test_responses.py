@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force as bf
 from conftest import data_dir
