@@ -25,8 +25,8 @@ def source_freshness(load_times: dict[str, DataFrame], now: dt.datetime,
         frames.append(df.agg(F.max(col).alias("latest_loaded_at"))
                       .select(F.lit(name).alias("table_name"), "latest_loaded_at"))
     latest = reduce(DataFrame.unionByName, frames)
-    age = ((F.unix_micros(now_lit.cast("timestamp")) -
-            F.unix_micros(F.col("latest_loaded_at").cast("timestamp"))) / F.lit(3.6e9))
+    # Wall-clock difference of zone-less times: no daylight-saving shift applies.
+    age = F.timestamp_diff("MICROSECOND", F.col("latest_loaded_at"), now_lit) / F.lit(3.6e9)
     return (latest.withColumn("age_hours", age.cast("double"))
             .withColumn("status",
                         F.when(F.col("latest_loaded_at").isNull()
