@@ -140,10 +140,14 @@ def catch_up(spark: SparkSession, staged: DataFrame, path: str, first_day: dt.da
                .groupBy(load_day.alias("d")).agg(F.max("price_date").alias("m")).collect()}
     mark = None if is_empty(spark, path) else watermark(read_fact(spark, path))
     day = first_day if done is None else done + dt.timedelta(days=1)
+    def loaded_before(d: dt.date):
+        # A range on the column itself, so the filter reaches the Parquet scan.
+        return F.col("created_at") < ntz(dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
+
     while day <= last_day:
         seen_max = [m for d, m in summary.items() if d <= day]
         if mark is None and seen_max:
-            full_refresh(staged.filter(load_day <= F.lit(day)), path)
+            full_refresh(staged.filter(loaded_before(day)), path)
             mark = max(seen_max)
             _record(spark, progress, day)
         elif mark is not None:
@@ -152,7 +156,8 @@ def catch_up(spark: SparkSession, staged: DataFrame, path: str, first_day: dt.da
                 # Rows dated after the mark cannot be stored yet (ids are unique in
                 # raw), so the merge is an append. A rerun of a finished day finds
                 # nothing after the moved mark.
-                delta = staged.filter((load_day == F.lit(day)) & (F.col("price_date") > F.lit(mark)))
+                on_day = loaded_before(day) & ~loaded_before(day - dt.timedelta(days=1))
+                delta = staged.filter(on_day & (F.col("price_date") > F.lit(mark)))
                 append_rows(with_month(delta), path, [PARTITION])
                 mark = max(new_max)
                 _record(spark, progress, day)
