@@ -99,8 +99,9 @@ def merge_upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "p
     ensure_checkpoint_root(spark)
     keys = delta.select(key)
     hit = target.join(keys, key, "left_semi").select(PARTITION)
-    touched = delta.select(PARTITION).unionByName(hit).distinct()
-    kept = (target.join(touched, PARTITION, "left_semi")
+    # At most one value per calendar month of the delta and of the rows it replaces.
+    months = [r[0] for r in delta.select(PARTITION).unionByName(hit).distinct().collect()]
+    kept = (target.filter(F.col(PARTITION).isin(months))
             .join(keys, key, "left_anti"))
     content = kept.unionByName(delta).checkpoint(eager=True)
     replace_partitions(content, path, [PARTITION])
