@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from quotehouse.functions.arrays import present_codes
 from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
                                    retry)
-from quotehouse.plans import loads, refresh
-from quotehouse.streaming import jobs as streaming
-from quotehouse.sources import archive, responses
+from quotehouse.plans import ingest, loads, refresh
 from quotehouse.session import work_dir
+from quotehouse.sources import archive, responses
 from quotehouse.sources.tables import scan_raw
-from quotehouse.storage import read_table, replace_table
+from quotehouse.storage import read_or_empty, read_table, replace_table
+from quotehouse.streaming import jobs as streaming
 
 # Business dates of a reproducible run: the reporting day of the marts, the
 # load time stamped on newly loaded rows, and the clock of the freshness report.
@@ -305,9 +305,7 @@ def ingest_retry_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     """Run the daily price ingest into a fresh warehouse folder; return its report."""
-    from quotehouse.plans.ingest import ingest_responses
-
-    return ingest_responses(spark, landed_responses(spark, root),
+    return ingest.ingest_responses(spark, landed_responses(spark, root),
                             scan_raw(spark, root, "daily_prices"),
                             scan_raw(spark, root, "stocks"), work_dir(spark, "warehouse"),
                             loaded_at)
@@ -550,10 +548,7 @@ def ingest_new_files(spark: SparkSession, root: str, loaded_at: dt.datetime = LO
                                scan_raw(spark, root, "daily_prices"),
                                scan_raw(spark, root, "stocks"), warehouse,
                                f"{warehouse}/checkpoints/ingest_new_files", loaded_at)
-    from quotehouse.plans.ingest import APPENDED_SCHEMA, appended_prices_path
-    from quotehouse.storage import read_or_empty
-
-    return (read_or_empty(spark, appended_prices_path(warehouse), APPENDED_SCHEMA)
+    return (read_or_empty(spark, ingest.appended_prices_path(warehouse), ingest.APPENDED_SCHEMA)
             .select("symbol", "price_date", "open_price", "high_price", "low_price",
                     "close_price", "volume"))
 

@@ -13,7 +13,7 @@ from importlib import resources
 # Jobs whose result equals the statement of another name.
 SAME_AS = {"dim_stocks": "stg_stocks", "dim_accounts": "stg_accounts",
            "fct_orders": "stg_orders", "fct_trades": "stg_trades",
-           "fct_daily_prices": "stg_daily_prices", "stream_daily_trading": None}
+           "fct_daily_prices": "stg_daily_prices"}
 
 
 def available() -> list[str]:

@@ -30,13 +30,19 @@ RUNTIME_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "quotehouse",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = "local[*]", app: str = "quotehouse",
+                  shuffle_partitions: int | None = 8, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the warehouse jobs."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    """Create (or reuse) a session configured for the warehouse jobs.
+
+    ``master=None`` and ``shuffle_partitions=None`` keep what the launcher
+    (for example spark-submit on a cluster) configured.
+    """
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RUNTIME_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
