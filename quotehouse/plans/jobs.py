@@ -179,26 +179,14 @@ def run_core_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     """The four marts computed from the staged models (not stored)."""
-    stocks, bars = stg_stocks(spark, root), stg_daily_prices(spark, root)
-    trades = stg_trades(spark, root)
-    return {"mart_account_summary": marts.mart_account_summary(stg_accounts(spark, root), trades),
-            "mart_daily_trading": marts.mart_daily_trading(trades, stocks),
-            "mart_stock_performance": marts.mart_stock_performance(stocks, bars),
-            "mart_sector_performance": marts.mart_sector_performance(stocks, bars, as_of)}
-
-
-def publish_marts_to(spark: SparkSession, marts_: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace each mart in full under ``folder``; return the stored tables read back."""
-    stored = {}
-    for name, df in marts_.items():
-        replace_table(df, f"{folder}/{name}")
-        stored[name] = read_table(spark, f"{folder}/{name}")
-    return stored
+    return refresh.build_marts(stg_stocks(spark, root), stg_accounts(spark, root),
+                               stg_trades(spark, root), stg_daily_prices(spark, root), as_of)
 
 
 def run_mart_checks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Rebuild and store the marts, then run the mart suite on the stored tables."""
-    stored = publish_marts_to(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
+    stored = refresh.publish_marts(spark, build_marts(spark, root, as_of),
+                                   work_dir(spark, "marts"))
     return quality.run_suite(stored, quality.mart_suite())
 
 
@@ -391,7 +379,7 @@ def reconcile_trades_to_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_mart_totals(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Each mart total beside the same total computed from its fact."""
-    built = publish_marts_to(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
+    built = refresh.publish_marts(spark, build_marts(spark, root, as_of), work_dir(spark, "marts"))
     trades = stg_trades(spark, root)
     accounts = stg_accounts(spark, root).select("account_id")
     bars = stg_daily_prices(spark, root)
