@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,49 @@ def raw_prices(spark: SparkSession, landed_prices: DataFrame, warehouse: str,
     return landed_prices.select(*RAW_COLUMNS).unionByName(appended.select(*RAW_COLUMNS))
 
 
+def load_outcomes(conformed: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per parsed response: bars parsed and whether its bars may load.
+
+    A response loads when its symbol is listed in ``stocks`` (exact match) and
+    every price of every bar fits ``decimal(10,2)`` after rounding.
+    """
+    per_resp = (conformed.groupBy("symbol", "fetched_at")
+                .agg(F.count(F.lit(1)).alias("rows_parsed"),
+                     F.bool_or("overflow").alias("overflow")))
+    listed = stocks.select("symbol").distinct().withColumn("listed", F.lit(True))
+    return (per_resp.join(listed, "symbol", "left")
+            .withColumn("load_ok", F.col("listed").isNotNull() & ~F.col("overflow"))
+            .drop("listed"))
+
+
+def failed_stage(status: Column, rows_parsed: Column, load_ok: Column) -> Column:
+    """fetch (status not ok), parse (no bars), load (unlisted or overflowing), else NULL."""
+    return (F.when(status != "ok", "fetch")
+            .when(rows_parsed.isNull(), "parse")
+            .when(~load_ok, "load"))
+
+
+def response_outcomes(responses: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Status and failed stage of each distinct response, without loading anything."""
+    resp = classify_payloads(distinct_responses(responses)).drop("retryable")
+    bars = flatten_daily_series(resp.filter(F.col("status") == "ok"))
+    outcome = load_outcomes(conform_bars(bars, dt.datetime(1970, 1, 1)), stocks)
+    return (resp.select("symbol", "ingest_date", "fetched_at", "status")
+            .join(outcome, ["symbol", "fetched_at"], "left")
+            .select("symbol", "ingest_date", "fetched_at", "status",
+                    failed_stage(F.col("status"), F.col("rows_parsed"), F.col("load_ok"))
+                    .alias("failed_stage")))
+
+
+def failed_symbols(outcomes: DataFrame) -> DataFrame:
+    """Symbols with a failed response: how many, at which stages, and the last failure."""
+    return (outcomes.filter(F.col("failed_stage").isNotNull())
+            .groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("failed_responses"),
+                 F.array_sort(F.collect_set("failed_stage")).alias("failed_stages"),
+                 F.max("fetched_at").alias("last_failed_at")))
+
+
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: DataFrame,
                      stocks: DataFrame, warehouse: str, loaded_at: dt.datetime,
                      batch: str | None = None, raise_on_failure: bool = False) -> DataFrame:
@@ -95,13 +138,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     archive_parquet(bars, archive)
     conformed = conform_bars(bars, loaded_at)
 
-    per_resp = (conformed.groupBy("symbol", "fetched_at")
-                .agg(F.count(F.lit(1)).alias("rows_parsed"),
-                     F.bool_or("overflow").alias("overflow")))
-    listed = stocks.select("symbol").distinct().withColumn("listed", F.lit(True))
-    per_resp = (per_resp.join(listed, "symbol", "left")
-                .withColumn("load_ok", F.col("listed").isNotNull() & ~F.col("overflow"))
-                .drop("listed"))
+    per_resp = load_outcomes(conformed, stocks)
     eligible = conformed.join(per_resp.filter("load_ok").select("symbol", "fetched_at"),
                               ["symbol", "fetched_at"], "left_semi")
 
@@ -122,9 +159,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     report = (resp.select("symbol", "ingest_date", "fetched_at", "status")
               .join(per_resp, ["symbol", "fetched_at"], "left")
               .join(inserted, ["symbol", "fetched_at"], "left"))
-    stage = (F.when(F.col("status") != "ok", "fetch")
-             .when(F.col("rows_parsed").isNull(), "parse")
-             .when(~F.col("load_ok"), "load"))
+    stage = failed_stage(F.col("status"), F.col("rows_parsed"), F.col("load_ok"))
     report = report.select(
         "symbol", "ingest_date", "fetched_at", "status", stage.alias("failed_stage"),
         F.when(F.col("status") == "ok", F.coalesce("rows_parsed", F.lit(0)))

@@ -291,6 +291,17 @@ def ingest_retry_queue(spark: SparkSession, root: str) -> DataFrame:
     return retry.retry_queue(responses.distinct_responses(landed_responses(spark, root)))
 
 
+def ingest_failed_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols whose landed responses would fail the daily ingest, and where.
+
+    The list the ingest reports before failing the run, computed without
+    archiving or loading anything: failed responses per symbol, the distinct
+    failed stages (fetch, parse, load) and the latest failed fetch time.
+    """
+    return ingest.failed_symbols(ingest.response_outcomes(landed_responses(spark, root),
+                                                          scan_raw(spark, root, "stocks")))
+
+
 def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     """Run the daily price ingest into a fresh warehouse folder; return its report."""
     return ingest.ingest_responses(spark, landed_responses(spark, root),

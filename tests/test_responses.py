@@ -248,3 +248,18 @@ def test_latest_per_key(spark):
     for r in bf.table(_root("sf0.01"), "daily_prices"):
         want[r["symbol"]] = max(want.get(r["symbol"], r["price_date"]), r["price_date"])
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ROOTS)
+def test_failed_symbols_match_sequential_ingest(spark, scale):
+    root = _root(scale)
+    report, _ = bf.ingest(root)
+    want = {}
+    for symbol, _day, fetched, _st, stage, _parsed, _ins in report:
+        if stage:
+            n, stages, last = want.get(symbol, (0, set(), fetched))
+            want[symbol] = (n + 1, stages | {stage}, max(last, fetched))
+    want = {k: (n, sorted(st), last) for k, (n, st, last) in want.items()}
+    got = {r.symbol: (r.failed_responses, list(r.failed_stages), r.last_failed_at)
+           for r in jobs.ingest_failed_symbols(spark, root).collect()}
+    assert got == want and want
