@@ -91,6 +91,7 @@ def response_outcomes(responses: DataFrame, stocks: DataFrame) -> DataFrame:
     """Status and failed stage of each distinct response, without loading anything."""
     resp = classify_payloads(distinct_responses(responses)).drop("retryable")
     bars = flatten_daily_series(resp.filter(F.col("status") == "ok"))
+    # The stamped load time plays no part in the outcome; any value will do.
     outcome = load_outcomes(conform_bars(bars, dt.datetime(1970, 1, 1)), stocks)
     return (resp.select("symbol", "ingest_date", "fetched_at", "status")
             .join(outcome, ["symbol", "fetched_at"], "left")
