@@ -6,7 +6,7 @@ WITH bars AS (
   FROM daily_prices
 ), stats AS (
   SELECT symbol, max(price_date) AS latest_price_date,
-         arg_max(open_price, price_date) AS lo_open, arg_max(close_price, price_date) AS lo_close,
+         arg_max_null(open_price, price_date) AS lo_open, arg_max_null(close_price, price_date) AS lo_close,
          sum(close_c) AS cs, count(close_c) AS cn,
          max(high_price) AS all_time_high, min(low_price) AS all_time_low,
          sum(volume) AS total_volume

@@ -495,7 +495,7 @@ SELECT 11 AS rule_no, 'mart_stock_performance' AS model, 'unique' AS check_name,
   FROM daily_prices
 ), stats AS (
   SELECT symbol, max(price_date) AS latest_price_date,
-         arg_max(open_price, price_date) AS lo_open, arg_max(close_price, price_date) AS lo_close,
+         arg_max_null(open_price, price_date) AS lo_open, arg_max_null(close_price, price_date) AS lo_close,
          sum(close_c) AS cs, count(close_c) AS cn,
          max(high_price) AS all_time_high, min(low_price) AS all_time_low,
          sum(volume) AS total_volume
@@ -524,7 +524,7 @@ SELECT 12 AS rule_no, 'mart_stock_performance' AS model, 'not_null' AS check_nam
   FROM daily_prices
 ), stats AS (
   SELECT symbol, max(price_date) AS latest_price_date,
-         arg_max(open_price, price_date) AS lo_open, arg_max(close_price, price_date) AS lo_close,
+         arg_max_null(open_price, price_date) AS lo_open, arg_max_null(close_price, price_date) AS lo_close,
          sum(close_c) AS cs, count(close_c) AS cn,
          max(high_price) AS all_time_high, min(low_price) AS all_time_low,
          sum(volume) AS total_volume
@@ -553,7 +553,7 @@ SELECT 13 AS rule_no, 'mart_stock_performance' AS model, 'not_null' AS check_nam
   FROM daily_prices
 ), stats AS (
   SELECT symbol, max(price_date) AS latest_price_date,
-         arg_max(open_price, price_date) AS lo_open, arg_max(close_price, price_date) AS lo_close,
+         arg_max_null(open_price, price_date) AS lo_open, arg_max_null(close_price, price_date) AS lo_close,
          sum(close_c) AS cs, count(close_c) AS cn,
          max(high_price) AS all_time_high, min(low_price) AS all_time_low,
          sum(volume) AS total_volume
@@ -582,7 +582,7 @@ SELECT 14 AS rule_no, 'mart_stock_performance' AS model, 'not_null' AS check_nam
   FROM daily_prices
 ), stats AS (
   SELECT symbol, max(price_date) AS latest_price_date,
-         arg_max(open_price, price_date) AS lo_open, arg_max(close_price, price_date) AS lo_close,
+         arg_max_null(open_price, price_date) AS lo_open, arg_max_null(close_price, price_date) AS lo_close,
          sum(close_c) AS cs, count(close_c) AS cn,
          max(high_price) AS all_time_high, min(low_price) AS all_time_low,
          sum(volume) AS total_volume

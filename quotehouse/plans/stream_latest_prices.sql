@@ -13,7 +13,7 @@ FROM (
          created_at
   FROM daily_prices
 ))
-SELECT symbol, arg_max(price_id, price_date) AS price_id, max(price_date) AS price_date,
-       arg_max(close_price, price_date) AS close_price, arg_max(price_change, price_date) AS price_change,
-       arg_max(price_change_pct, price_date) AS price_change_pct
+SELECT symbol, arg_max_null(price_id, price_date) AS price_id, max(price_date) AS price_date,
+       arg_max_null(close_price, price_date) AS close_price, arg_max_null(price_change, price_date) AS price_change,
+       arg_max_null(price_change_pct, price_date) AS price_change_pct
 FROM s GROUP BY symbol
