@@ -47,8 +47,11 @@ def trades_against_orders(trades: DataFrame, orders: DataFrame) -> DataFrame:
     price_mismatch, not_executed, quantity_exceeds_order, amount_mismatch.
     Comparisons are exact and NULL-safe.
     """
-    t = trades.dropDuplicates(["trade_id"]).alias("t")
-    o = (orders.dropDuplicates(["order_id"])
+    # Copies are identical rows, so a distinct after one hash partition by
+    # order_id serves both the de-duplication (a hash aggregation, no sort)
+    # and the join: each table crosses the network once.
+    t = trades.repartition("order_id").distinct().alias("t")
+    o = (orders.repartition("order_id").distinct()
          .select("order_id", F.col("account_id").alias("o_account"),
                  F.col("symbol").alias("o_symbol"), F.col("order_type").alias("o_side"),
                  F.col("price").alias("o_price"), F.col("status").alias("o_status"),
