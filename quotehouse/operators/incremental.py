@@ -127,20 +127,22 @@ def catch_up(spark: SparkSession, staged: DataFrame, path: str, first_day: dt.da
     On day D the raw table holds the rows loaded before D + 1. The fact takes
     everything seen on its first non-empty day; afterwards each day adds the
     newly seen rows dated after the fact's mark. Which days change the fact
-    follows from one small per-load-day summary, so only those days run a
-    Spark write; a stop resumes at the day after the last one stored (the
-    progress table holds it).
+    follows from one small per-load-day summary (one row per load day), so
+    only those days run a Spark write, and each is stored before the next
+    day starts. Rows added on a day carry that day's load time, so the stored
+    fact itself says where a stopped catch-up resumes: the day after its
+    latest load time (walking days that change nothing costs no Spark job).
     """
-    progress = f"{path}_progress"
-    done = None
-    if table_exists(spark, progress):
-        done = spark.read.parquet(progress).agg(F.max("day")).first()[0]
     load_day = F.to_date("created_at")
     summary = {r["d"]: r["m"] for r in
                staged.filter(F.col("created_at").isNotNull())
                .groupBy(load_day.alias("d")).agg(F.max("price_date").alias("m")).collect()}
-    mark = None if is_empty(spark, path) else watermark(read_fact(spark, path))
-    day = first_day if done is None else done + dt.timedelta(days=1)
+    mark, day = None, first_day
+    if not is_empty(spark, path):
+        row = read_fact(spark, path).agg(F.max("price_date"), F.max("created_at")).first()
+        mark = row[0]
+        day = max(first_day, row[1].date() + dt.timedelta(days=1))
+
     def loaded_before(d: dt.date):
         # A range on the column itself, so the filter reaches the Parquet scan.
         return F.col("created_at") < ntz(dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
@@ -150,21 +152,13 @@ def catch_up(spark: SparkSession, staged: DataFrame, path: str, first_day: dt.da
         if mark is None and seen_max:
             full_refresh(staged.filter(loaded_before(day)), path)
             mark = max(seen_max)
-            _record(spark, progress, day)
         elif mark is not None:
             new_max = [m for d, m in summary.items() if d == day]
             if new_max and max(new_max) > mark:
                 # Rows dated after the mark cannot be stored yet (ids are unique in
-                # raw), so the merge is an append. A rerun of a finished day finds
-                # nothing after the moved mark.
+                # raw), so the merge is an append.
                 on_day = loaded_before(day) & ~loaded_before(day - dt.timedelta(days=1))
                 delta = staged.filter(on_day & (F.col("price_date") > F.lit(mark)))
                 append_rows(with_month(delta), path, [PARTITION])
                 mark = max(new_max)
-                _record(spark, progress, day)
         day += dt.timedelta(days=1)
-    _record(spark, progress, last_day)
-
-
-def _record(spark: SparkSession, progress: str, day: dt.date) -> None:
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
