@@ -114,3 +114,33 @@ def test_publishing_twice_gives_the_same_tables(spark, tmp_path):
     assert first == second
     counts = {r.mart: r.row_count for r in jobs.publish_marts(spark, root).collect()}
     assert counts == {k: len(v) for k, v in first.items()}
+
+
+def test_refresh_can_fail_loudly(spark, tmp_path):
+    tables = _clean_tables(spark)
+    tables["accounts"] = tables["accounts"].withColumn("account_type", F.lit("joint"))
+    try:
+        refresh.refresh_warehouse(spark, tables, str(tmp_path / "wh"), dt.date(2024, 11, 29),
+                                  raise_on_failure=True)
+    except refresh.ChecksFailed:
+        pass
+    else:
+        raise AssertionError("a failed staging check must raise")
+
+
+def test_ingest_reports_failure_at_the_end(spark, tmp_path):
+    from quotehouse.plans import ingest
+
+    root = data_dir("sf0.01")
+    wh = str(tmp_path / "wh")
+    try:
+        ingest.ingest_responses(spark, scan_raw(spark, root, "quote_responses"),
+                                scan_raw(spark, root, "daily_prices"),
+                                scan_raw(spark, root, "stocks"), wh, dt.datetime(2025, 1, 1),
+                                raise_on_failure=True)
+    except ingest.IngestFailed:
+        pass
+    else:
+        raise AssertionError("failed responses must fail the run")
+    # The other responses were still loaded before the run failed.
+    assert spark.read.parquet(ingest.appended_prices_path(wh)).count() > 0
