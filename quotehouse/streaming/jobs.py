@@ -138,7 +138,14 @@ def stream_daily_trading(spark: SparkSession, trades: DataFrame, stocks: DataFra
 
 def stream_account_summary(spark: SparkSession, trades: DataFrame, accounts: DataFrame,
                            out_path: str, checkpoint: str) -> None:
-    """Keep the per-account trading summary current from a trade stream."""
+    """Keep the per-account trading summary current from a trade stream.
+
+    The per-account totals are streaming state; after each micro-batch the
+    summary is rewritten from them (complete mode) joined to the static
+    accounts. It holds one row per account, so its size follows the account
+    dimension, not the trade volume; a batch touches accounts all over the
+    key space, so a partial rewrite would save little.
+    """
     _state_store(spark)
     totals = marts.account_trade_totals(_deduplicated_trades(trades))
 
