@@ -365,7 +365,7 @@ def derive_trades(spark: SparkSession, root: str, fill_qty) -> DataFrame:
 
     ``fill_qty`` is the column giving a partial order's executed quantity.
     """
-    orders = scan_raw(spark, root, "stock_orders").dropDuplicates(["order_id"])
+    orders = scan_raw(spark, root, "stock_orders").distinct()
     return models.derive_trades(orders, fill_qty)
 
 
