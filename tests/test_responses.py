@@ -263,3 +263,31 @@ def test_failed_symbols_match_sequential_ingest(spark, scale):
     got = {r.symbol: (r.failed_responses, list(r.failed_stages), r.last_failed_at)
            for r in jobs.ingest_failed_symbols(spark, root).collect()}
     assert got == want and want
+
+
+def test_rerunning_the_ingest_inserts_nothing(spark, tmp_path):
+    from quotehouse.plans import ingest
+    from quotehouse.sources.tables import scan_raw
+
+    root = _root("sf0.01")
+    wh = str(tmp_path / "wh")
+    args = (scan_raw(spark, root, "quote_responses"), scan_raw(spark, root, "daily_prices"),
+            scan_raw(spark, root, "stocks"), wh, dt.datetime(2025, 1, 1))
+    first = ingest.ingest_responses(spark, *args).agg({"rows_inserted": "sum"}).first()[0]
+    appended = spark.read.parquet(ingest.appended_prices_path(wh)).count()
+    again = ingest.ingest_responses(spark, *args).agg({"rows_inserted": "sum"}).first()[0]
+    assert first == appended > 0 and again == 0
+    assert spark.read.parquet(ingest.appended_prices_path(wh)).count() == appended
+
+
+def test_ids_with_one_hot_symbol(spark):
+    # New bars made up for the test: one symbol holds a third of them.
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    rows = [("HOT", d) for d in days] + [(f"S{i % 20:02d}", d) for i, d in enumerate(days * 2)]
+    rows = list(dict.fromkeys(rows))
+    new = spark.createDataFrame(rows, "symbol string, price_date date")
+    ids = load.assign_price_ids(new, 1000).collect()
+    assert len(ids) == len(rows) and len({r.price_id for r in ids}) == len(rows)
+    assert min(r.price_id for r in ids) == 1001 and max(r.price_id for r in ids) == 1000 + len(rows)
+    hot = [r.price_id for r in sorted((r for r in ids if r.symbol == "HOT"), key=lambda r: r.price_date)]
+    assert hot == sorted(hot)
