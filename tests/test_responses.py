@@ -291,3 +291,25 @@ def test_ids_with_one_hot_symbol(spark):
     assert min(r.price_id for r in ids) == 1001 and max(r.price_id for r in ids) == 1000 + len(rows)
     hot = [r.price_id for r in sorted((r for r in ids if r.symbol == "HOT"), key=lambda r: r.price_date)]
     assert hot == sorted(hot)
+
+
+def test_parquet_archive_rerun_replaces_only_that_day(spark, tmp_path):
+    root = _root("sf0.01")
+    folder = str(tmp_path / "archive")
+    bars = jobs.flatten_daily_series(spark, root)
+    archive.archive_parquet(bars, folder)
+    before = {(r.symbol, r.ingest_date, r.price_date): r.close_price
+              for r in archive.read_parquet_archive(spark, folder).collect()}
+    one = bars.orderBy("fetched_at").limit(1).collect()[0]
+    # A later fetch of the same day, made up for the test, with one bar.
+    t = one.fetched_at + dt.timedelta(minutes=5)
+    body = ('{"Time Series (Daily)": {"2024-12-31": {"1. open": "1", "2. high": "2",'
+            ' "3. low": "1", "4. close": "1.5", "5. volume": "10"}}}')
+    later = spark.createDataFrame([(one.symbol, one.ingest_date, t, body)], QUOTE_RESPONSES)
+    archive.archive_parquet(responses.flatten_daily_series(later), folder)
+    after = {(r.symbol, r.ingest_date, r.price_date): r.close_price
+             for r in archive.read_parquet_archive(spark, folder).collect()}
+    day = (one.symbol, one.ingest_date)
+    assert {k: v for k, v in after.items() if k[:2] == day} == {(*day, dt.date(2024, 12, 31)): 1.5}
+    assert {k: v for k, v in after.items() if k[:2] != day} == \
+        {k: v for k, v in before.items() if k[:2] != day}
