@@ -33,7 +33,7 @@ def word_count(text: Column) -> Column:
 
 
 def running_total(rows: DataFrame, group: str, value: Column, order: list[str],
-                  name: str, rows_per_bucket: int = 50_000) -> DataFrame:
+                  name: str, rows_per_bucket: int = 10_000) -> DataFrame:
     """Add ``name``: the total of ``value`` over the rows before this one in its group.
 
     The order within a group is fixed by the rows alone (a hash of the ``order``

@@ -147,7 +147,8 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: tuple = WE
         .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * block - F.col("begins")))
         .withColumn("n_words", F.least("size", (F.col("block") + 1) * block - F.col("begins"))
                     - F.col("first_word")))
-    pieces = (chosen.join(stretches, ["stream", "block"])
+    # Both sides grow with the corpus, which the size Spark expects of drawn slots doesn't show.
+    pieces = (chosen.hint("merge").join(stretches, ["stream", "block"])
               .select("shard", "slot", "stream", "begins", "first_word", "n_words"))
     return Mixture(rows, pieces)
 
