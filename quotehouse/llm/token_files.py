@@ -13,6 +13,7 @@ folder of the session; a table of them (:func:`write_tokens`) lists those that c
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,9 +31,12 @@ from quotehouse.session import work_dir
 MAGIC = b"DACTOK01"
 #: Tokens in a file, up to the end of the document that reaches them.
 FILE_TOKENS = 4_000_000
-#: Distinct words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+#: Text bytes encoded by one task, and the distinct words whose ids it remembers. The more
+#: text a task has, the fewer of its words are new.
+TASK_BYTES, KNOWN_WORDS = 64_000_000, 700_000
 RANK_BITS = 512
+#: Punctuation that ends a word; set apart, it makes fewer different words.
+_STOPS = re.compile(rb"([a-z])([.,;:!?]+)(?=\s|$)")
 
 
 def levels(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,14 +119,17 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words already seen.
 
-    The tokenizer drops white space and never joins characters across it, so the ids
-    of a text are those of its words in turn.
+    The tokenizer lower-cases, drops white space and never joins characters across it or
+    letters with punctuation, so the ids of a text are those of its words in turn.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.word_end[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -130,17 +137,28 @@ class WordEncoder:
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
+    def encoded(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=np.uint32) for x in found]
+
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        ends = np.cumsum([len(x) for x in ids]) + len(self.ids)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, *(np.array(sum(ids[k:k + 500], []), dtype=np.uint32)
-                                               for k in range(0, len(ids), 500))])
-        self.ends = np.concatenate([self.ends, ends])
+        texts = {w: w.decode() for w in words}
+        letters = [w for w in words if texts[w].isalpha()]
+        # Words of letters only are encoded many at a time; the last piece of each is marked.
+        lines = [" ".join(texts[w] for w in letters[k:k + 500]) for k in range(0, len(letters), 500)]
+        ids = np.concatenate([self.ids[:0], *self.encoded(lines)])
+        ends = np.flatnonzero(self.word_end[ids]) + 1
+        if len(ends) != len(letters):  # a letter that lower-cases to more than letters
+            letters, ids, ends = [], ids[:0], ends[:0]
+        others = list(set(words).difference(letters))
+        single = self.encoded([texts[w] for w in others])
+        ends = np.concatenate([ends, len(ids) + np.cumsum([len(x) for x in single], dtype=np.int64)])
+        self.known.update(zip(letters + others, range(len(self.known), len(self.known) + len(words))))
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids, *single])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [(t or "").encode().split() for t in texts]
+        words = [_STOPS.sub(rb"\1 \2", (t or "").encode().lower()).split() for t in texts]
         new = list(set().union(*words).difference(self.known))
         if len(self.known) + len(new) > KNOWN_WORDS and self.known:
             self.forget()
@@ -179,8 +197,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
                                  "n_tokens": [len(ids)]})
 
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                some = batch.iloc[k:k + 500]
+            for k in range(0, len(batch), 200):
+                some = batch.iloc[k:k + 200]
                 texts = [t if isinstance(t, str) else None for t in some["text"]]
                 for doc, ids in zip(some["doc_id"].astype("Int64"), encoder.encode(texts)):
                     docs_in.append(None if doc is pd.NA else int(doc))
@@ -192,7 +210,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
         if parts:
             yield close()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ordered = (docs.select("doc_id", "text").repartitionByRange(1 + size // TASK_BYTES, "doc_id")
+               .sortWithinPartitions("doc_id", "text"))
     files = saved(ordered.mapInPandas(write, "part int, number int, path string, n_tokens long"))
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
