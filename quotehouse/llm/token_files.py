@@ -33,7 +33,7 @@ MAGIC = b"DACTOK01"
 FILE_TOKENS = 4_000_000
 #: Text bytes encoded by one task, and the distinct words whose ids it remembers. The more
 #: text a task has, the fewer of its words are new.
-TASK_BYTES, KNOWN_WORDS = 64_000_000, 700_000
+TASK_BYTES, KNOWN_WORDS = 64_000_000, 250_000
 RANK_BITS = 512
 #: Punctuation that ends a word; set apart, it makes fewer different words.
 _STOPS = re.compile(rb"([a-z])([.,;:!?]+)(?=\s|$)")
