@@ -1,6 +1,6 @@
 """Run one warehouse job from the command line.
 
-    python -m quotehouse JOB FOLDER [--out PATH] [--show N] [--master URL]
+    python -m quotehouse JOB FOLDER [--out PATH] [--show N] [--warehouse PATH] [--master URL]
 
 JOB is any job of ``quotehouse.plans.jobs`` taking (spark, folder), for
 example ``mart_daily_trading``, ``run_checks`` or ``ingest_prices``; FOLDER
@@ -35,10 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--warehouse", help="folder of stored tables that the job continues from")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=None if not args.master else 8)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    if options and "warehouse" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no warehouse")
+    result = job(spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

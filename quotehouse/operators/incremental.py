@@ -80,7 +80,8 @@ def newer_than_watermark(source: DataFrame, target: DataFrame, col: str = "price
 
 def full_refresh(df: DataFrame, path: str) -> None:
     """Replace the whole fact with ``df`` (staged bars)."""
-    replace_table(with_month(df), path, [PARTITION])
+    # Whole months in few tasks: otherwise each task writes a file for every month.
+    replace_table(with_month(df).hint("rebalance", PARTITION), path, [PARTITION])
 
 
 def merge_upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "price_id") -> None:
@@ -105,6 +106,10 @@ def merge_upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "p
             .join(keys, key, "left_anti"))
     content = kept.unionByName(delta).checkpoint(eager=True)
     replace_partitions(content, path, [PARTITION])
+    # A month whose only rows moved away holds nothing now, which the write above can't say.
+    left = {r[0] for r in content.select(PARTITION).distinct().collect()}
+    for month in set(months) - left:
+        replace_table(content.drop(PARTITION).limit(0), f"{path}/{PARTITION}={month}")
 
 
 def is_empty(spark: SparkSession, path: str) -> bool:

@@ -47,11 +47,12 @@ def trades_against_orders(trades: DataFrame, orders: DataFrame) -> DataFrame:
     price_mismatch, not_executed, quantity_exceeds_order, amount_mismatch.
     Comparisons are exact and NULL-safe.
     """
-    # Copies are identical rows, so a distinct after one hash partition by
-    # order_id serves both the de-duplication (a hash aggregation, no sort)
-    # and the join: each table crosses the network once.
-    t = trades.repartition("order_id").distinct().alias("t")
-    o = (orders.repartition("order_id").distinct()
+    # Trades without an order_id match no order and stay out of the join, where
+    # they would all meet in one task.
+    without = (trades.filter(F.col("order_id").isNull()).distinct()
+               .select("trade_id", F.array(F.lit("missing_order")).alias("problems")))
+    t = trades.filter(F.col("order_id").isNotNull()).distinct().alias("t")
+    o = (orders.filter(F.col("order_id").isNotNull()).distinct()
          .select("order_id", F.col("account_id").alias("o_account"),
                  F.col("symbol").alias("o_symbol"), F.col("order_type").alias("o_side"),
                  F.col("price").alias("o_price"), F.col("status").alias("o_status"),
@@ -73,7 +74,14 @@ def trades_against_orders(trades: DataFrame, orders: DataFrame) -> DataFrame:
     problems = F.when(F.col("o_found").isNull(), F.array(F.lit("missing_order"))).otherwise(
         present_codes(*codes))
     return (j.select("trade_id", problems.alias("problems"))
-            .filter(F.size("problems") > 0))
+            .filter(F.size("problems") > 0).unionByName(without))
+
+
+def duplicate_bars(bars: DataFrame) -> DataFrame:
+    """Each (symbol, price_date) held by several bars, with their number and sorted ids."""
+    return (bars.groupBy("symbol", "price_date")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.sort_array(F.collect_list("id")).alias("price_ids"))
+            .filter("occurrences > 1"))
 
 
 def totals_check(name: str, mart_value: DataFrame, fact_value: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotehouse.functions.times import ntz
-from quotehouse.operators.load import assign_price_ids, conform_bars, insert_if_absent
+from quotehouse.operators.load import PRICES, assign_price_ids, conform_bars, insert_if_absent
 from quotehouse.schemas import DAILY_PRICES
 from quotehouse.session import ensure_checkpoint_root
 from quotehouse.sources.archive import archive_json, archive_parquet
@@ -73,7 +73,8 @@ def load_outcomes(conformed: DataFrame, stocks: DataFrame) -> DataFrame:
     """
     per_resp = (conformed.groupBy("symbol", "fetched_at")
                 .agg(F.count(F.lit(1)).alias("rows_parsed"),
-                     F.bool_or("overflow").alias("overflow")))
+                     # Parsed prices are never NULL: a NULL is one that didn't fit.
+                     F.bool_or(F.greatest(*(F.col(c).isNull() for c in PRICES))).alias("overflow")))
     listed = stocks.select("symbol").distinct().withColumn("listed", F.lit(True))
     return (per_resp.join(listed, "symbol", "left")
             .withColumn("load_ok", F.col("listed").isNotNull() & ~F.col("overflow"))

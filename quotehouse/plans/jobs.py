@@ -302,11 +302,12 @@ def ingest_failed_symbols(spark: SparkSession, root: str) -> DataFrame:
                                                           scan_raw(spark, root, "stocks")))
 
 
-def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """Run the daily price ingest into a fresh warehouse folder; return its report."""
+def ingest_prices(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT,
+                  warehouse: str | None = None) -> DataFrame:
+    """Run the daily price ingest into ``warehouse`` (default: a fresh folder); return its report."""
     return ingest.ingest_responses(spark, landed_responses(spark, root),
                             scan_raw(spark, root, "daily_prices"),
-                            scan_raw(spark, root, "stocks"), work_dir(spark, "warehouse"),
+                            scan_raw(spark, root, "stocks"), warehouse or work_dir(spark, "warehouse"),
                             loaded_at)
 
 
@@ -532,10 +533,21 @@ def publish_marts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     return refresh.mart_row_counts(stored)
 
 
-def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The daily refresh into a fresh warehouse folder; returns the check report."""
-    return refresh.refresh_warehouse(spark, landed(spark, root), work_dir(spark, "warehouse"),
-                                     as_of)
+def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                      warehouse: str | None = None) -> DataFrame:
+    """The daily refresh of ``warehouse`` (default: a fresh folder); returns the check report.
+
+    Bars that ingests appended to the warehouse are refreshed like landed ones.
+    """
+    warehouse = warehouse or work_dir(spark, "warehouse")
+    raw = landed(spark, root)
+    raw["daily_prices"] = ingest.raw_prices(spark, raw["daily_prices"], warehouse)
+    return refresh.refresh_warehouse(spark, raw, warehouse, as_of)
+
+
+def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Raw daily bars that share a symbol and date, which the price table must hold only once."""
+    return reconcile.duplicate_bars(scan_raw(spark, root, "daily_prices"))
 
 
 # ---------------------------------------------------------------- streaming

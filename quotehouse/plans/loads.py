@@ -47,20 +47,44 @@ def quarantine_schema(table: str) -> T.StructType:
                         + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def read_raw(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    return read_or_empty(spark, raw_path(warehouse, table), RAW_TABLES[table])
+def streamed_path(path: str) -> str:
+    """Where a table's rows that came by a stream lie, in a folder for each batch."""
+    return f"{path}_streamed"
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType,
+            excluding_batch: str | None = None) -> DataFrame:
+    """A stored table: the rows of its extract loads and those of its streams."""
+    loaded = read_or_empty(spark, path, schema)
+    if not table_exists(spark, streamed_path(path)):
+        return loaded
+    batches = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+    streamed = read_or_empty(spark, streamed_path(path), batches)
+    if excluding_batch is not None:
+        streamed = streamed.filter(F.col("batch") != excluding_batch)
+    return loaded.unionByName(streamed.drop("batch"))
+
+
+def read_raw(spark: SparkSession, warehouse: str, table: str,
+             excluding_batch: str | None = None) -> DataFrame:
+    return _stored(spark, raw_path(warehouse, table), RAW_TABLES[table], excluding_batch)
 
 
 def read_quarantine(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    return read_or_empty(spark, quarantine_path(warehouse, table), quarantine_schema(table))
+    return _stored(spark, quarantine_path(warehouse, table), quarantine_schema(table))
 
 
 def check_batch(spark: SparkSession, batch: DataFrame, table: str, warehouse: str) -> DataFrame:
-    """One row per key of ``batch`` with ``reasons`` (empty when accepted)."""
+    """One row per key of ``batch`` with ``reasons`` (empty when accepted).
+
+    Rows without a key are told apart by all their values.
+    """
     key = KEYS[table]
+    keyed = batch.filter(F.col(key).isNotNull()).dropDuplicates([key])
+    batch = keyed.unionByName(batch.filter(F.col(key).isNull()).distinct())
     parents = {col: read_raw(spark, warehouse, ptable).select(pcol)
                for col, (ptable, pcol) in FOREIGN_KEYS.get(table, {}).items()}
-    return enforce_constraints(batch.dropDuplicates([key]), key, NOT_NULL[table],
+    return enforce_constraints(batch, key, NOT_NULL[table],
                                MAX_LENGTHS[table], parents)
 
 
@@ -79,13 +103,14 @@ def store_checked(spark: SparkSession, checked: DataFrame, table: str, warehouse
         accepted = accepted.withColumn(
             "created_at", F.coalesce("created_at", ntz(loaded_at)))
     raw = raw_path(warehouse, table)
-    if table_exists(spark, raw):
-        accepted = accepted.join(read_raw(spark, warehouse, table).select(key), key, "left_anti")
+    accepted = accepted.join(read_raw(spark, warehouse, table).select(key), key, "left_anti")
     rejected = checked.filter(F.size("reasons") > 0)
     quarantine = quarantine_path(warehouse, table)
-    if table_exists(spark, quarantine):
-        rejected = rejected.join(read_quarantine(spark, warehouse, table)
-                                 .select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    known = read_quarantine(spark, warehouse, table).select(*rejected.columns)
+    no_key = F.col(key).isNull()
+    rejected = (rejected.filter(~no_key).join(known.select(key), key, "left_anti")
+                .select(*rejected.columns)
+                .unionByName(rejected.filter(no_key).subtract(known.filter(no_key))))
     append_rows(accepted.select(*RAW_TABLES[table].fieldNames()), raw)
     append_rows(rejected.select(*quarantine_schema(table).fieldNames()), quarantine)
 

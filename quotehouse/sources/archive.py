@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quotehouse.functions.money import cents
 from quotehouse.sources.responses import flatten_daily_series
+from quotehouse.storage import append_rows, read_or_empty
 
 JSON_SCHEMA = T.StructType([T.StructField("value", T.StringType()),
                             T.StructField("symbol", T.StringType()),
@@ -36,6 +37,24 @@ PARQUET_SCHEMA = T.StructType([
 ])
 
 
+FETCHED_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
+                               T.StructField("ingest_date", T.DateType()),
+                               T.StructField("fetched_at", T.TimestampNTZType())])
+
+
+def _not_older(snapshots: DataFrame, path: str) -> DataFrame:
+    """Snapshots fetched no earlier than the stored one of their symbol and day."""
+    stored = (read_or_empty(snapshots.sparkSession, path, FETCHED_SCHEMA)
+              .groupBy("symbol", "ingest_date").agg(F.max("fetched_at").alias("_stored")))
+    return (snapshots.join(stored, ["symbol", "ingest_date"], "left")
+            .filter("_stored IS NULL OR fetched_at >= _stored").drop("_stored"))
+
+
+def _note_fetched(snapshots: DataFrame, path: str) -> None:
+    """Store when each snapshot was fetched, beside the archive."""
+    append_rows(snapshots.select(*FETCHED_SCHEMA.fieldNames()).distinct(), path)
+
+
 def _by_snapshot(df: DataFrame) -> DataFrame:
     """Spread snapshots over the cluster's cores, each snapshot whole in one task.
 
@@ -45,7 +64,7 @@ def _by_snapshot(df: DataFrame) -> DataFrame:
     count on a hash of the snapshot key keeps the writers parallel and still
     gives each (symbol, ingest_date) folder exactly one file.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, F.xxhash64("symbol", "ingest_date"))
 
 
@@ -58,14 +77,16 @@ def latest_per_day(df: DataFrame) -> DataFrame:
 def archive_json(ok_responses: DataFrame, root: str) -> None:
     """Store each accepted body whole, one snapshot per (symbol, ingest_date).
 
-    The latest fetch of the day wins, so a later same-day rerun replaces the
-    earlier snapshot.
+    The latest fetch of the day wins, whichever is archived first.
     """
-    snapshots = latest_per_day(ok_responses.select("symbol", "ingest_date", "fetched_at", "body"))
+    fetched = f"{root}/json_fetched"
+    snapshots = _not_older(latest_per_day(
+        ok_responses.select("symbol", "ingest_date", "fetched_at", "body")), fetched)
     (_by_snapshot(snapshots)
      .select("body", "symbol", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol", "ingest_date").text(f"{root}/json"))
+    _note_fetched(snapshots, fetched)
 
 
 def read_json_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +105,8 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
     The snapshot is the latest fetch of the day that yielded bars; prices are
     stored as the double nearest to their text.
     """
-    snap = latest_per_day(bars)
+    fetched = f"{root}/parquet_fetched"
+    snap = _not_older(latest_per_day(bars), fetched)
     (_by_snapshot(snap)
      .select("price_date",
              *[F.col(c).cast("double").alias(c)
@@ -92,6 +114,7 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
              "volume", "symbol", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol", "ingest_date").parquet(f"{root}/parquet"))
+    _note_fetched(snap, fetched)
 
 
 def read_parquet_archive(spark: SparkSession, root: str) -> DataFrame:

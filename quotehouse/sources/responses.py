@@ -27,8 +27,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def top_level(body: Column) -> Column:
-    """The body's top-level object as a map of key to raw value text; NULL if not an object."""
-    return F.from_json(body, "map<string,string>")
+    """The body's top-level object as a map of key to raw value text; NULL if not an object.
+
+    Read as the only element of an array, so text after the object makes it invalid.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def payload_status(body: Column) -> Column:
@@ -42,7 +47,6 @@ def payload_status(body: Column) -> Column:
     top = top_level(body)
     keys = F.map_keys(top)
     info = F.lower(F.try_element_at(top, F.lit("Information")))
-    # The parser stops after the first object; text after it makes the body invalid.
     whole = body.rlike(r"\}\s*$")
     return (F.when(top.isNull() | ~whole, "unexpected")
             .when(F.array_contains(keys, "Note"), "rate_limited")
@@ -65,9 +69,13 @@ def classify_payloads(responses: DataFrame) -> DataFrame:
 
 
 def _series(body: Column) -> Column:
-    """The daily series as map(date text -> map(field -> value text))."""
-    return F.from_json(F.try_element_at(top_level(body), F.lit(SERIES_KEY)),
-                       "map<string,map<string,string>>")
+    """The daily series as map(date text -> map(field -> value text)).
+
+    Of a repeated date the last entry counts: building the map anew drops the others.
+    """
+    series = F.from_json(F.try_element_at(top_level(body), F.lit(SERIES_KEY)),
+                         "map<string,map<string,string>>")
+    return F.map_from_entries(F.map_entries(series))
 
 
 def _field(entry: Column, name: str) -> Column:

@@ -33,14 +33,13 @@ def landed_stream(spark: SparkSession, folder: str, table: str, glob: str | None
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one landed table (declared schema, never inferred).
 
-    ``glob`` selects the table's files in the landing folder (default: files
-    named after the table).
+    ``glob`` selects the table's files or dataset folders in the landing folder
+    (default: those named after the table).
     """
-    reader = (spark.readStream.schema(RAW_TABLES[table])
-              .option("pathGlobFilter", glob or f"{table}*.parquet"))
+    reader = spark.readStream.schema(RAW_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob or table + '*.parquet'}")
 
 
 def _run(writer) -> None:
@@ -204,7 +203,11 @@ def stream_order_quarantine(spark: SparkSession, orders: DataFrame, warehouse: s
 
     def each(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id:09d}"
-        checked = loads.check_batch(spark, batch, table, warehouse).checkpoint(eager=True)
+        # Orders that an extract load or an earlier batch brought stay as they are.
+        known = (loads.read_raw(spark, warehouse, table, excluding_batch=tag)
+                 .select("order_id").filter("order_id IS NOT NULL"))
+        checked = (loads.check_batch(spark, batch, table, warehouse)
+                   .join(known, "order_id", "left_anti").checkpoint(eager=True))
         replace_partitions(checked.filter(F.size("reasons") == 0).drop("reasons")
                            .withColumn("batch", F.lit(tag)), stream_raw_path(warehouse),
                            ["batch"])
@@ -217,11 +220,11 @@ def stream_order_quarantine(spark: SparkSession, orders: DataFrame, warehouse: s
 
 
 def stream_raw_path(warehouse: str) -> str:
-    return f"{warehouse}/raw/stream_orders"
+    return loads.streamed_path(loads.raw_path(warehouse, "stock_orders"))
 
 
 def stream_quarantine_path(warehouse: str) -> str:
-    return f"{warehouse}/quarantine/stream_orders"
+    return loads.streamed_path(loads.quarantine_path(warehouse, "stock_orders"))
 
 
 def streamed_orders(spark: SparkSession, warehouse: str) -> DataFrame:
