@@ -115,26 +115,35 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
             .withColumns(split).drop("place", "from_place"))
 
 
-_AROUND = T.ArrayType(T.StructType([T.StructField("left", T.ArrayType(T.BinaryType())),
-                                    T.StructField("right", T.ArrayType(T.BinaryType()))]))
+def words_beside(words: list[bytes], at: int, after: bool) -> list[bytes]:
+    """The next WINDOW words from a place on, or those before it, nearest first."""
+    return words[at:at + WINDOW] if after else words[max(0, at - WINDOW):at][::-1]
 
 
-@F.pandas_udf(_AROUND)
-def words_around(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The words before each (first, last) stretch, nearest first, and those after it."""
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.BinaryType())))
+def words_at(texts: pd.Series, places: pd.Series) -> pd.Series:
+    """The words beside each place (at, after) of a text."""
     out = []
-    for text, asked in zip(texts, spans):
+    for text, asked in zip(texts, places):
         words = (text or "").encode("utf-8", "replace").split()
-        out.append([{"left": words[max(0, s["first"] - WINDOW):s["first"]][::-1],
-                     "right": words[s["last"]:s["last"] + WINDOW]} for s in asked])
+        out.append([words_beside(words, p["at"], p["after"]) for p in asked])
     return pd.Series(out, dtype=object)
 
 
-def equal_words(a: str, b: str):
-    """How many words two arrays share from their start."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    stop = F.array_position(same, F.lit(False))
-    return F.when(stop == 0, F.size(same)).otherwise(stop - 1).cast("long")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("before", T.LongType()),
+                                        T.StructField("after", T.LongType())])))
+def agreeing(texts: pd.Series, passages: pd.Series) -> pd.Series:
+    """How many words beside each passage (first, last) equal those beside its sources (left, right)."""
+    def same(ours, theirs):
+        pairs = enumerate(zip(ours, theirs))
+        return next((k for k, (a, b) in pairs if a != b), min(len(ours), len(theirs)))
+
+    out = []
+    for text, found in zip(texts, passages):
+        words = (text or "").encode("utf-8", "replace").split()
+        out.append([{"before": same(words_beside(words, p["first"], False), p["left"]),
+                     "after": same(words_beside(words, p["last"], True), p["right"])} for p in found])
+    return pd.Series(out, dtype=object)
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -144,42 +153,48 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that an earlier document (by doc_id) holds too.
+    """Passages of ``docs`` (doc_id, text) whose words earlier documents (by doc_id) hold too.
 
     Returns a row for each: doc_id, tag (tells texts with the same doc_id apart),
-    first_word, n_words, from_doc_id and from_first_word, the place it repeats. A NULL,
-    empty or short text has no passages; rows equal in both doc_id and text count as one;
-    a passage repeated only inside one document isn't reported; a NULL doc_id comes first.
+    first_word, n_words, from_doc_id and from_first_word, the place its first words repeat,
+    and from_doc_ids, all documents it is known from: where copies were edited in different
+    words, one passage may repeat several of them in turn. A NULL, empty or short text has no
+    passages; rows equal in both doc_id and text count as one; a passage repeated only
+    inside one document isn't reported; a NULL doc_id comes first.
     """
     known = identified(docs)
     shared = shared_suffixes(known.select("doc", "tag", "text"))
-    place = ["doc", "tag", "from_doc", "from_tag", "shift"]
-    along = Window.partitionBy(*place).orderBy("at")
+    along = Window.partitionBy("doc", "tag").orderBy("at")
     gap = F.col("at") - F.lag("at").over(along) > HEAD
-    runs = (shared.withColumn("shift", F.col("from_at") - F.col("at")).distinct()
-            .withColumn("new", F.coalesce(gap, F.lit(True)).cast("int"))
-            .withColumn("run", F.sum("new").over(along))
-            .groupBy(*place, "run").agg(F.min("at").alias("first"), (F.max("at") + HEAD).alias("last")))
-    runs = saved(runs.drop("run").withColumns({"from_first": F.col("first") + F.col("shift"),
-                                               "from_last": F.col("last") + F.col("shift")}))
-    sides = [["doc", "tag", "first", "last"], ["from_doc", "from_tag", "from_first", "from_last"]]
-    asked = (runs.select(*sides[0]).union(runs.select(*sides[1])).distinct()
-             .groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    around = saved(known.join(asked, ["doc", "tag"]).dropDuplicates(["doc", "tag"])
+    source = lambda at: F.struct(F.col("from_doc").alias("doc"), F.col("from_tag").alias("tag"), at.alias("at"))
+    passages = saved(
+        shared.withColumn("new", F.coalesce(gap, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("new").over(along)).groupBy("doc", "tag", "passage")
+        .agg(F.min("at").alias("first"), (F.max("at") + HEAD).alias("last"),
+             F.min_by(source(F.col("from_at")), "at").alias("start"),
+             F.max_by(source(F.col("from_at") + HEAD), "at").alias("end"),
+             F.sort_array(F.collect_set("from_doc")).alias("from_docs")))
+    places = (passages.select("start.*", F.lit(False).alias("after"))
+              .union(passages.select("end.*", F.lit(True))).distinct()
+              .groupBy("doc", "tag").agg(F.collect_list(F.struct("at", "after")).alias("places")))
+    beside = saved(known.join(places, ["doc", "tag"]).dropDuplicates(["doc", "tag"])
                    .select("doc", "tag", F.explode(F.arrays_zip(
-                       "spans", words_around("text", "spans").alias("words"))).alias("x"))
-                   .select("doc", "tag", "x.spans.*", "x.words.*"))
-    theirs = around.select(*(F.col(a).alias(b) for a, b in zip(sides[0], sides[1])),
-                           F.col("left").alias("from_left"), F.col("right").alias("from_right"))
-    more = runs.join(around, sides[0]).join(theirs, sides[1]).select(
-        *place, "first", "last", equal_words("left", "from_left").alias("before"),
-        equal_words("right", "from_right").alias("after"))
-    known_id = lambda name: F.when(F.col(name) != -2 ** 63, F.col(name))
-    return more.select(known_id("doc").alias("doc_id"), "tag",
-                       (F.col("first") - F.col("before")).alias("first_word"),
-                       (F.col("last") - F.col("first") + F.col("before") + F.col("after")).alias("n_words"),
-                       known_id("from_doc").alias("from_doc_id"),
-                       (F.col("first") + F.col("shift") - F.col("before")).alias("from_first_word")).distinct()
+                       "places", words_at("text", "places").alias("words"))).alias("x"))
+                   .select(F.struct("doc", "tag", "x.places.at").alias("place"), "x.places.after", "x.words"))
+    ends = [beside.where(F.col("after") == after).select(F.col("place").alias(at), F.col("words").alias(words))
+            for after, at, words in [(False, "start", "left"), (True, "end", "right")]]
+    found = (passages.join(ends[0], "start").join(ends[1], "end").groupBy("doc", "tag")
+             .agg(F.collect_list(F.struct("first", "last", "left", "right", "start", "from_docs")).alias("found")))
+    known_id = lambda doc: F.when(doc != -2 ** 63, doc)
+    p, more = F.col("x.found"), F.col("x.more")
+    return (known.join(found, ["doc", "tag"]).dropDuplicates(["doc", "tag"])
+            .select("doc_id", "tag", F.explode(F.arrays_zip(
+                "found", agreeing("text", "found").alias("more"))).alias("x"))
+            .select("doc_id", "tag", (p["first"] - more["before"]).alias("first_word"),
+                    (p["last"] - p["first"] + more["before"] + more["after"]).alias("n_words"),
+                    known_id(p["start"]["doc"]).alias("from_doc_id"),
+                    (p["start"]["at"] - more["before"]).alias("from_first_word"),
+                    F.transform(p["from_docs"], known_id).alias("from_doc_ids")))
 
 
 @F.pandas_udf(T.StringType())
