@@ -13,13 +13,14 @@ folder of the session; a table of them (:func:`write_tokens`) lists those that c
 from __future__ import annotations
 
 import json
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -29,14 +30,16 @@ from quotehouse.llm.common import saved
 from quotehouse.session import work_dir
 
 MAGIC = b"DACTOK01"
-#: Tokens in a file, up to the end of the document that reaches them.
+#: A file is closed once it has this many tokens, at the end of a document.
 FILE_TOKENS = 4_000_000
 #: Text bytes encoded by one task, and the distinct words whose ids it remembers. The more
 #: text a task has, the fewer of its words are new.
-TASK_BYTES, KNOWN_WORDS = 64_000_000, 250_000
+TASK_BYTES, KNOWN_WORDS = 64_000_000, 600_000
 RANK_BITS = 512
-#: Punctuation that ends a word; set apart, it makes fewer different words.
-_STOPS = re.compile(rb"([a-z])([.,;:!?]+)(?=\s|$)")
+#: Text bytes encoded at once.
+SLICE_BYTES = 4_000_000
+#: Punctuation after a letter is set apart, which makes fewer different words.
+_STOPS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])", r"\1 \2"
 
 
 def levels(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -133,7 +136,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
@@ -141,37 +144,48 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=np.uint32) for x in found]
 
-    def learn(self, words: list[bytes]) -> None:
-        texts = {w: w.decode() for w in words}
-        letters = [w for w in words if texts[w].isalpha()]
+    def learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
         # Words of letters only are encoded many at a time; the last piece of each is marked.
-        lines = [" ".join(texts[w] for w in letters[k:k + 500]) for k in range(0, len(letters), 500)]
+        lines = [" ".join(letters[k:k + 500]) for k in range(0, len(letters), 500)]
         ids = np.concatenate([self.ids[:0], *self.encoded(lines)])
         ends = np.flatnonzero(self.word_end[ids]) + 1
         if len(ends) != len(letters):  # a letter that lower-cases to more than letters
             letters, ids, ends = [], ids[:0], ends[:0]
         others = list(set(words).difference(letters))
-        single = self.encoded([texts[w] for w in others])
+        single = self.encoded(others)
         ends = np.concatenate([ends, len(ids) + np.cumsum([len(x) for x in single], dtype=np.int64)])
         self.known.update(zip(letters + others, range(len(self.known), len(self.known) + len(words))))
         self.ends = np.concatenate([self.ends, ends + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids, *single])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [_STOPS.sub(rb"\1 \2", (t or "").encode().lower()).split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has; a NULL has none."""
+        apart = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), *_STOPS)
+        words = pc.ascii_split_whitespace(apart)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS and self.known:
             self.forget()
-            new = list(set().union(*words))
+            new = distinct
         if new:
             self.learn(new)
-        out = []
-        for w in words:
-            k = np.fromiter(map(self.known.__getitem__, w), dtype=np.int64, count=len(w))
-            first, count = self.ends[k], self.ends[k + 1] - self.ends[k]
-            shift = np.repeat(first - (np.cumsum(count) - count), count)
-            out.append(self.ids[np.arange(len(shift)) + shift])
-        return out
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        place = place[coded.indices.to_numpy()]
+        first, count = self.ends[place], self.ends[place + 1] - self.ends[place]
+        before = np.concatenate([[0], np.cumsum(count)])
+        ids = self.ids[np.arange(before[-1]) + np.repeat(first - before[:-1], count)]
+        last = np.cumsum(pc.list_value_length(words).to_numpy())
+        return ids, np.diff(before[last], prepend=0)
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of rows with about SLICE_BYTES of text; a longer text is one run."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
+    for a, b in zip([0, *edges], [*edges, len(sizes)]):
+        yield batch.slice(a, b - a)
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -184,36 +198,34 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     """
     folder = folder or work_dir(docs.sparkSession, "tokens")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
-        docs_in, parts, size, files = [], [], 0, 0
-        end = np.array([end_id], dtype=np.uint32)
+        docs_in, counts, parts, size, files = [], [], [], 0, 0
 
         def close():
-            ids = np.concatenate(parts)
-            starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]])
-            name = write_file(folder, docs_in, starts, ids)
-            return pd.DataFrame({"part": [part], "number": [files], "path": [f"{folder}/{name}"],
-                                 "n_tokens": [len(ids)]})
+            many = np.concatenate(counts)
+            name = write_file(folder, docs_in, np.cumsum(many) - many, np.concatenate(parts))
+            return pa.RecordBatch.from_pylist([{"part": part, "number": files, "path": f"{folder}/{name}",
+                                                "n_tokens": size}], schema=listed)
 
         for batch in batches:
-            for k in range(0, len(batch), 200):
-                some = batch.iloc[k:k + 200]
-                texts = [t if isinstance(t, str) else None for t in some["text"]]
-                for doc, ids in zip(some["doc_id"].astype("Int64"), encoder.encode(texts)):
-                    docs_in.append(None if doc is pd.NA else int(doc))
-                    parts.append(np.concatenate([ids, end]))
-                    size += len(ids) + 1
-                    if size >= FILE_TOKENS:
-                        yield close()
-                        docs_in, parts, size, files = [], [], 0, files + 1
-        if parts:
+            for some in slices(batch):
+                ids, many = encoder.encode(some["text"])
+                docs_in += some["doc_id"].to_pylist()
+                counts.append(many + 1)
+                parts.append(np.insert(ids, np.cumsum(many), end_id))
+                size += len(parts[-1])
+                if size >= FILE_TOKENS:
+                    yield close()
+                    docs_in, counts, parts, size, files = [], [], [], 0, files + 1
+        if docs_in:
             yield close()
 
+    listed = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()), ("n_tokens", pa.int64())])
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = (docs.select("doc_id", "text").repartitionByRange(1 + size // TASK_BYTES, "doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    files = saved(ordered.mapInPandas(write, "part int, number int, path string, n_tokens long"))
+    files = saved(ordered.mapInArrow(write, "part int, number int, path string, n_tokens long"))
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
 

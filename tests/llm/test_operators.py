@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotehouse.llm import (importance, language_id, mixing, neighbours, packing, quality_rules, sharding,
@@ -114,9 +115,10 @@ def test_tokens_are_read_at_random_and_equal_the_tokenizer(spark, docs, tmp_path
     stored = token_files.TokenFile(f"{tmp_path}/{name}")
     assert (stored.tokens(0, 3000) == ids).all() and stored.tokens(1777, 1778) == ids[1777]
     encoder = token_files.WordEncoder(file("word_bpe_49k.json"))
-    texts = ["It's İX ΑΣ. é á!., b?! x.\" 12.5% \x1c a <|endoftext|> don't.", "", "a,b. c,, .."]
-    for text, found in zip(texts, encoder.encode(texts)):
-        assert list(found) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["It's İX ΑΣ. é á!., b?! x.\" 12.5% \x1c a <|endoftext|> don't.", "", "a,b. c,, ..", " a.'s b!'t\n", "x.\u0301 y;\u0338z"]
+    found, many = encoder.encode(pa.array([*texts, None]))
+    wanted = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found.tolist() == sum(wanted, []) and many.tolist() == [*map(len, wanted), 0]
 
 
 def test_neighbours_equal_brute_force(spark):
