@@ -13,6 +13,7 @@ folder of the session; a table of them (:func:`write_tokens`) lists those that c
 from __future__ import annotations
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -34,10 +35,10 @@ MAGIC = b"DACTOK01"
 FILE_TOKENS = 4_000_000
 #: Text bytes encoded by one task, and the distinct words whose ids it remembers. The more
 #: text a task has, the fewer of its words are new.
-TASK_BYTES, KNOWN_WORDS = 64_000_000, 600_000
+TASK_BYTES, KNOWN_WORDS = 64_000_000, 400_000
 RANK_BITS = 512
 #: Text bytes encoded at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Punctuation after a letter is set apart, which makes fewer different words.
 _STOPS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])", r"\1 \2"
 
@@ -141,8 +142,9 @@ class WordEncoder:
         self.ends = np.zeros(1, dtype=np.int64)
 
     def encoded(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in found]
+        # The tokenizer's own results take far more memory than the ids: few texts at a time.
+        return [np.array(x.ids, dtype=np.uint32) for k in range(0, len(texts), 16)
+                for x in self.tokenizer.encode_batch_fast(texts[k:k + 16], add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
         letters = [w for w in words if w.isalpha()]
@@ -199,6 +201,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     folder = folder or work_dir(docs.sparkSession, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
         docs_in, counts, parts, size, files = [], [], [], 0, 0
 
