@@ -27,6 +27,16 @@ def test_job_matches_reference_sql(spark, root, name):
     assert_same_rows(actual, duckdb_rows(reference_sql(name), root))
 
 
+def test_daily_trading_is_in_report_order(spark, root):
+    found = [(r["trade_date"], r["total_amount"]) for r in jobs.mart_daily_trading(spark, root).collect()]
+    dates = {date for date, _ in found}
+    assert None in dates and len(dates) > 2
+    # Latest day first, then the largest amount; a missing value comes before all others.
+    wanted = sorted(found, reverse=True, key=lambda row: (
+        row[0] is None, row[0] or dt.date.min, row[1] is None, row[1] or 0))
+    assert found == wanted
+
+
 def _example(spark):
     # A small hand-worked example, made up for the test.
     d, ts = dt.date, dt.datetime
