@@ -39,8 +39,9 @@ TASK_BYTES, KNOWN_WORDS = 64_000_000, 400_000
 RANK_BITS = 512
 #: Text bytes encoded at once.
 SLICE_BYTES = 1_000_000
-#: Punctuation after a letter is set apart, which makes fewer different words.
-_STOPS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~])", r"\1 \2"
+#: Punctuation after a letter is set apart, which makes fewer different words; not | and >,
+#: which stand in the tokenizer's special tokens.
+_STOPS = r"([a-zß-öø-ÿ])([!-&(-/:-=?@\[-`{}~])", r"\1 \2"
 
 
 def levels(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
