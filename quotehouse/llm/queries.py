@@ -28,10 +28,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Importance weight of every document, and whether the resampling keeps it."""
+    """Importance weight and tone of every document, and whether the resampling keeps it."""
     found = importance.fit_resampler(table(spark, folder, "documents"), table(spark, folder, "labels"))
     kept = F.coalesce(F.col("drawn") >= found.limit, F.lit(False))
-    return found.scores.select("doc_id", "log_weight", "drawn", kept.alias("kept"))
+    return found.scores.select("doc_id", "log_weight", "tone", "drawn", kept.alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
