@@ -3,8 +3,8 @@
 The tree is fitted on a bounded sample; every vector is put into a leaf. A query visits
 leaves best bin first: a priority queue holds the branches seen so far by the distance
 to their centres. How many leaves a query visits is calibrated against brute force on
-some queries, widening until the wanted recall is reached. Distances to all vectors of
-the visited leaves are exact.
+some queries, widening until the wanted recall is reached. Neighbouring leaves share a shard,
+where a task searches all leaves a query visits there at once. The distances are exact.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from quotehouse.llm.common import saved
 SAMPLE, BRANCHES, LEAF = 20_000, 8, 500
 #: Queries compared with brute force, and the recall they must reach.
 CALIBRATION, RECALL = 100, 0.97
-#: A leaf with more vectors (many copies of one, say) is searched in parts.
+#: Vectors in a shard. A leaf with more (many copies of one, say) is searched in parts.
 PART = 20_000
 
 
@@ -97,6 +97,20 @@ def first_k(found: pd.DataFrame, k: int) -> pd.DataFrame:
     return found.sort_values(["query_id", "score", "vec_id"]).groupby("query_id").head(k)
 
 
+def shards_of(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The shard of each leaf, and in how many parts it is searched.
+
+    Leaves are numbered in the order of the tree, so a shard holds neighbours.
+    """
+    shards, shard, held = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if held and held + size > PART:
+            shard, held = shard + 1, 0
+        shards[leaf] = shard, -(-size // PART)
+        held += size
+    return shards
+
+
 def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 100 = 0", k: int = 10) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (vec_id, embedding) to each row chosen by ``queries``.
 
@@ -149,37 +163,48 @@ def nearest_neighbours(vectors: DataFrame, queries: str = "vec_id % 100 = 0", k:
         turns += [turn[leaf] for leaf in truth.loc[truth["query_id"] == n, "leaf"]]
     visits = int(np.quantile(turns, RECALL, method="higher")) if turns else 1
 
-    parts = {leaf: -(-n // PART) for leaf, n in sizes.items()}
+    shards = shards_of(sizes)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for q_id, query in zip(batch["vec_id"], batch["embedding"]):
-                rows_seen = 0
+                rows_seen, leaves = 0, {}
                 for turn, leaf in enumerate(tree.visit(np.asarray(query, dtype=np.float64)), 1):
-                    out += [(q_id, query, leaf, part) for part in range(parts.get(leaf, 0))]
+                    if leaf in shards:
+                        leaves.setdefault(shards[leaf], []).append(leaf)
                     rows_seen += sizes.get(leaf, 0)
                     if turn >= visits and rows_seen > 2 * k:
                         break
-            yield pd.DataFrame(out, columns=["query_id", "query", "leaf", "part"])
-
-    routed = rows.where(queries).mapInPandas(route, "query_id long, query array<double>, leaf long, part int")
-    by_leaf = sizes and rows.sparkSession.createDataFrame(list(parts.items()), "leaf long, parts int")
+                out += [(q_id, query, shard, part, own) for (shard, parts), own in leaves.items()
+                        for part in range(parts)]
+            yield pd.DataFrame(out, columns=["query_id", "query", "shard", "part", "leaves"])
+
+    routed = rows.where(queries).mapInPandas(
+        route, "query_id long, query array<double>, shard int, part int, leaves array<long>")
+    by_leaf = rows.sparkSession.createDataFrame([(leaf, *x) for leaf, x in shards.items()],
+                                                "leaf long, shard int, parts int")
     candidates = (placed.join(F.broadcast(by_leaf), "leaf")
                   .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts"))
 
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        vectors, ids, near = stacked(own["embedding"]), own["vec_id"].to_numpy(), []
-        for q_id, query in zip(asked["query_id"], asked["query"]):
-            far = distances(vectors, np.asarray(query, dtype=np.float64))
-            best = np.lexsort((ids, far))
-            best = best[ids[best] != q_id][:k]
-            near.append(pd.DataFrame({"query_id": q_id, "vec_id": ids[best], "score": far[best]}))
+        vectors, ids, leaf = stacked(own["embedding"]), own["vec_id"].to_numpy(), own["leaf"].to_numpy()
+        squares, last, near = (vectors ** 2).sum(axis=1), min(k, len(own)) - 1, []
+        for q_id, query, leaves in zip(asked["query_id"], asked["query"], asked["leaves"]):
+            query = np.asarray(query, dtype=np.float64)
+            visited = np.isin(leaf, leaves) & (ids != q_id)
+            # This orders rows like their distance, up to rounding; exact distances then decide.
+            rough = np.where(visited, squares - 2 * vectors @ query, np.inf)
+            limit = np.partition(rough, last)[last] + 1e-11 * (squares.max() + query @ query)
+            some = np.flatnonzero(visited & ~(rough > limit))
+            far = distances(vectors[some], query)
+            best = np.lexsort((ids[some], far))[:k]
+            near.append(pd.DataFrame({"query_id": q_id, "vec_id": ids[some][best], "score": far[best]}))
         return pd.concat(near)
 
-    near = (candidates.groupBy("leaf", "part").cogroup(routed.groupBy("leaf", "part"))
+    near = (candidates.groupBy("shard", "part").cogroup(routed.groupBy("shard", "part"))
             .applyInPandas(search, found))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (near.distinct().withColumn("rank", rank).where(F.col("rank") <= k)
