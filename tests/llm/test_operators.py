@@ -86,6 +86,22 @@ def test_groups_of_fingerprints_equal_brute_force():
         assert any(i in leaf and j in leaf for leaf in leaves)
 
 
+def test_toxic_and_poor_texts_are_not_sampled(spark):
+    # Made-up texts: good ones, symbol junk, and good ones with invented insults.
+    r = random.Random(8)
+    words = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    def text(i):
+        own = r.choices(words, k=150)
+        if i % 5 == 1:
+            own[20], own[90] = "vorkelhund", "du vorkelwicht"
+        return " ".join(w + "$%" for w in own) if i % 5 == 2 else " ".join(own)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1500)] + [(None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 != 2), int(i % 5 == 1)) for i in range(750)],
+                                   "doc_id long, quality int, toxic int")
+    kept = {x["doc_id"] for x in importance.fit_resampler(docs, labels).keep(docs).collect()}
+    assert not any(i % 5 in (1, 2) for i in kept) and len(kept) > 0.97 * 900
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.words_taken(mixing.mix_sources(docs)).collect()
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
