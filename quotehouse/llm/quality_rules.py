@@ -11,6 +11,8 @@ expressions, and each text is measured within its row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from quotehouse.llm.common import saved
 #: Share of a stratum's good documents that all rules together may reject, and the
 #: chance that any of the bounds fails.
 FALSE_REJECTION, ERROR = 0.04, 0.05
-#: About how many labelled documents the tests use at most.
-HOLDOUT = 200_000
 #: The measures, and the cutoffs tried for each.
 RULES = {
     "n_symbols / n_words": (1.0, 0.5, 0.25, 0.1, 0.05),
@@ -64,16 +64,26 @@ def measured(docs: DataFrame) -> DataFrame:
     return rows.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
 
+def log_factorial(n: str) -> str:
+    """SQL for the logarithm of n!, by Stirling's series for (n + 8)!."""
+    z, rest = f"({n} + 9D)", " * ".join(f"({n} + {k}D)" for k in range(1, 9))
+    return (f"(({z} - 0.5D) * ln({z}) - {z} + {math.log(2 * math.pi) / 2}D + 1 / (12 * {z})"
+            f" - 1 / (360 * {z} * {z} * {z}) - ln({rest}))")
+
+
 def binomial_tail(hits: str, trials: str, share: float) -> Column:
-    """P(X <= hits) for X binomial with ``trials`` and ``share``, summed term by term.
+    """P(X <= hits) for X binomial with ``trials`` and ``share``, summed from ``hits`` down.
 
-    It is 1 where hits exceed the mean, as no test passes there.
+    It is 1 where hits exceed the mean, as no test passes there. Below the mean, terms more
+    than 9 roots of ``hits`` down are too small to change the sum, so its length stays
+    moderate with any number of trials.
     """
-    step = f"ln({share} / {1 - share})"
+    first = (f"{log_factorial(trials)} - {log_factorial(hits)} - {log_factorial(f'({trials} - {hits})')}"
+             f" + {hits} * {math.log(share)}D + ({trials} - {hits}) * {math.log1p(-share)}D")
     return F.expr(f"""CASE WHEN {hits} >= {share} * {trials} THEN 1D ELSE
-        aggregate(sequence(0L, {hits}), struct({trials} * ln({1 - share}) AS term, 0D AS total),
-                  (sum, i) -> struct(sum.term + ln(({trials} - i) / (i + 1D)) + {step} AS term,
-                                     sum.total + exp(sum.term) AS total),
+        aggregate(sequence(0L, least({hits}, ceil(9 * sqrt({hits})))), struct(exp({first}) AS term, 0D AS total),
+                  (sum, i) -> struct(sum.term * ({hits} - i) / ({trials} - {hits} + i + 1) * {(1 - share) / share}D AS term,
+                                     sum.total + sum.term AS total),
                   sum -> sum.total) END""")
 
 
@@ -84,10 +94,9 @@ def safe_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
     """
     labels = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("least"), F.max("quality").alias("most")).where("least = most"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.lit(labels.count()) < HOLDOUT * 1_000_003
     tried = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.expr(rule) > c).alias("hit"))
                       for rule, cutoffs in RULES.items() for c in cutoffs))
-    counts = (measures.where("NOT base_failed").join(labels.where(share), "doc_id")
+    counts = (measures.where("NOT base_failed").join(labels, "doc_id")
               .select("stratum", F.col("least").alias("quality"), F.explode(tried).alias("x"))
               .groupBy("stratum", "x.rule", "x.cutoff")
               .agg(F.count_if(F.expr("quality = 1")).alias("good"), F.count_if(F.expr("quality = 1 AND x.hit")).alias("lost"),

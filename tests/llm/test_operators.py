@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -102,6 +103,25 @@ def test_toxic_and_poor_texts_are_not_sampled(spark):
     assert not any(i % 5 in (1, 2) for i in kept) and len(kept) > 0.97 * 900
 
 
+def test_a_language_with_few_of_many_labels_gets_its_cutoffs(spark):
+    labels = spark.range(2_000_000).selectExpr("id AS doc_id", "int(id % 20 > 0) AS quality")
+    measures = spark.range(1000).selectExpr(
+        "id AS doc_id", "'xx' AS stratum", "100L AS n_words", "500L AS word_chars", "if(id % 20 = 0, 60L, 0L) AS n_symbols",
+        "0L AS n_dup_lines", "0L AS n_repeat_words", "9L AS n_lines", "false AS base_failed")
+    found = quality_rules.safe_cutoffs(measures, labels).collect()
+    assert [tuple(r) for r in found] == [("xx", "n_symbols / n_words", 0.5)]
+
+
+def test_binomial_tail_equals_the_full_sum(spark):
+    cases = [(0, 0), (0, 700), (1, 700), (9, 1500), (80, 9000), (950, 100_000), (99_500, 10_000_000)]
+    def exact(hits, n):
+        logs = (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(0.01)
+                + (n - i) * math.log(0.99) for i in range(hits + 1))
+        return math.fsum(map(math.exp, logs)) if n else 1
+    found = spark.createDataFrame(cases, "h long, n long").select("h", "n", quality_rules.binomial_tail("h", "n", 0.01)).collect()
+    assert all(p == pytest.approx(exact(h, n), rel=1e-5) for h, n, p in found)
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.words_taken(mixing.mix_sources(docs)).collect()
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
