@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,43 +75,45 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
                     + np.concatenate([at for at, _ in found])})
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows come sorted. ``owner`` is the first row with the current head.
+        # Rows come sorted. ``owner`` is the first row with the current head. The first head
+        # may go on from an earlier partition, whose owner decides: all its rows are returned.
         edge, owner = None, None
         for batch in batches:
             rows = batch[["head", "doc", "place"]].to_numpy(np.int64)
             if not len(rows):
                 continue
-            edge = rows[0] if edge is None else edge
-            if owner is not None:
+            edge = rows[0, 0] if edge is None else edge
+            carried = int(owner is not None)
+            if carried:
                 rows = np.vstack([owner, rows])
             starts = np.append(True, rows[1:, 0] != rows[:-1, 0])
             first = rows[np.maximum.accumulate(np.where(starts, np.arange(len(rows)), 0))]
             owner = first[-1]
-            copied = (first[:, 1] != rows[:, 1]) | (first[:, 2] >> 32 != rows[:, 2] >> 32)
-            yield pd.DataFrame({"part": -1, "head": 0, "doc": rows[copied, 1], "place": rows[copied, 2],
-                                "last": 0, "from_doc": first[copied, 1], "from_place": first[copied, 2]})
+            told = ((rows[:, 0] == edge) | (first[:, 1] != rows[:, 1])
+                    | (first[:, 2] >> 32 != rows[:, 2] >> 32))
+            told[:carried] = False
+            yield pd.DataFrame({"last": False, "head": rows[told, 0], "doc": rows[told, 1], "place": rows[told, 2],
+                                "from_doc": first[told, 1], "from_place": first[told, 2]})
         if edge is not None:
-            yield pd.DataFrame([[TaskContext.get().partitionId(), *edge, *owner]],
-                               columns=["part", "head", "doc", "place", "last", "from_doc", "from_place"])
+            yield pd.DataFrame([[True, *owner, *owner[1:]]],
+                               columns=["last", "head", "doc", "place", "from_doc", "from_place"])
 
     ordered = (docs.mapInPandas(suffixes, "head long, doc long, place long")
                .repartitionByRange("head", "doc", "place")
                .sortWithinPartitions("head", "doc", "place"))
     found = saved(ordered.mapInPandas(
-        neighbours, "part int, head long, doc long, place long, last long, from_doc long, from_place long"))
-    # Equal heads may go on from one partition to the next: compare across each edge.
-    ends = Window.orderBy("part")
-    edges = (found.where("part >= 0").select(
-        "head", "doc", "place", F.lag("last").over(ends).alias("last"),
-        F.lag("from_doc").over(ends).alias("from_doc"), F.lag("from_place").over(ends).alias("from_place"))
-        .where("head = last AND (doc <> from_doc OR shiftright(place, 32) <> shiftright(from_place, 32))"))
-    names = ["doc", "place", "from_doc", "from_place"]
+        neighbours, "last boolean, head long, doc long, place long, from_doc long, from_place long"))
+    # Equal heads may go on over several partitions: the first owner of all counts.
+    owners = found.where("last").groupBy("head").agg(F.min(F.struct("doc", "place")).alias("owner"))
     split = {}
     for side in ("", "from_"):
         split[f"{side}tag"] = F.shiftright(f"{side}place", 32)
         split[f"{side}at"] = F.col(f"{side}place").bitwiseAND(2 ** 32 - 1)
-    return (found.where("part < 0").select(*names).unionByName(edges.select(*names))
-            .withColumns(split).drop("place", "from_place"))
+    return (found.where("NOT last").join(F.broadcast(owners), "head", "left")
+            .select("doc", "place", F.coalesce("owner.doc", "from_doc").alias("from_doc"),
+                    F.coalesce("owner.place", "from_place").alias("from_place"))
+            .withColumns(split).drop("place", "from_place")
+            .where("doc <> from_doc OR tag <> from_tag"))
 
 
 def words_beside(words: list[bytes], at: int, after: bool) -> list[bytes]:

@@ -66,6 +66,19 @@ def test_passages_are_found_whole_and_cut_once(docs):
     assert (sizes[0], sizes[1], sizes[23]) == (180, 120, 20_000) and 11 not in sizes
 
 
+def test_a_run_of_equal_words_is_found_over_all_partitions(spark):
+    # Made-up texts of one word: all suffixes are equal and fill several sorted partitions.
+    docs = spark.createDataFrame([(1, "la " * 60), (2, "la " * 5000)], "doc_id long, text string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = suffix_dedup.repeated_passages(docs).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert [(r["doc_id"], r["first_word"], r["n_words"], r["from_doc_id"]) for r in found] == [(2, 0, 5000, 1)]
+
+
 def test_near_duplicates_keep_one_of_each(docs):
     groups = {r["doc_id"]: r["component_id"] for r in simhash_dedup.near_duplicates(docs).collect()}
     assert groups[11] == groups[12] == 10 and groups[20] == groups[21] == groups[22] == 20
