@@ -6,9 +6,9 @@
   bounded to the batch's date range so it prunes with the Parquet statistics).
 * ``insert_if_absent``: append-only load, first arrival wins, never update.
 * ``assign_price_ids``: unique, stable ids above the target's largest id.
-* ``enforce_constraints``: NOT NULL, declared lengths and foreign keys, with
-  every reason that applies recorded for a rejected row.
-* ``conform_schema``: any batch to a raw table's declared types.
+* ``conform_schema``: any batch to a raw table's declared types and lengths.
+* ``enforce_constraints``: NOT NULL and foreign keys on top, with every reason that
+  applies recorded for a rejected row.
 """
 
 from __future__ import annotations
@@ -102,56 +102,81 @@ def assign_price_ids(new_bars: DataFrame, start: int) -> DataFrame:
             .drop("_rank", "_offset"))
 
 
+def orphan_values(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Foreign key values without a parent: ``column_name, value``, each once.
+
+    ``parents`` maps a column of ``rows`` to a one-column DataFrame of parent keys. Only
+    the distinct values meet the parents, so a key that many rows share counts as one.
+    """
+    refs = (rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in parents]))
+        .alias("r")).select("r.*").filter(F.col("value").isNotNull()).distinct())
+    keys = reduce(DataFrame.unionByName,
+                  [df.select(F.lit(c).alias("column_name"), F.col(df.columns[0]).alias("value"))
+                   for c, df in parents.items()])
+    return refs.join(keys, ["column_name", "value"], "left_anti")
+
+
+def flag_orphans(rows: DataFrame, orphans: DataFrame, columns: list[str]) -> DataFrame:
+    """Add a boolean ``_orphan_COLUMN`` for each foreign key column.
+
+    ``orphans`` is a stored result of :func:`orphan_values`: its size is known, so Spark
+    sends a short list to the rows and shuffles rows only to meet a long one.
+    """
+    for c in columns:
+        lost = (orphans.filter(F.col("column_name") == c)
+                .select(F.col("value").alias(c), F.lit(True).alias("_lost")))
+        rows = (rows.join(lost, c, "left")
+                .withColumn(f"_orphan_{c}", F.col("_lost").isNotNull()).drop("_lost"))
+    return rows
+
+
 def enforce_constraints(batch: DataFrame, key: str, not_null: list[str],
-                        max_lengths: dict[str, int],
-                        parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Add ``reasons``: the sorted, distinct codes of every load rule a row breaks.
-
-    Codes: ``null_key``, ``null:COLUMN`` (another NOT NULL column),
-    ``too_long:COLUMN`` (more characters than declared) and
-    ``missing_parent:COLUMN`` (a non-NULL foreign key with no exactly equal
-    parent key; NULL foreign keys are allowed). ``parents`` maps a column to
-    a one-column DataFrame of parent keys. An empty array means accepted.
+                        foreign_keys: list[str] = (),
+                        orphans: DataFrame | None = None) -> DataFrame:
+    """Replace ``conform_issues`` by ``reasons``: the sorted codes of every rule a row breaks.
+
+    ``batch`` comes from :func:`conform_schema`, whose issues count as reasons. Further
+    codes: ``null_key``, ``null:COLUMN`` (another NOT NULL column) and
+    ``missing_parent:COLUMN`` (a non-NULL foreign key listed in ``orphans``;
+    NULL foreign keys are allowed). An empty array means accepted.
     """
-    out = batch
     codes: list[Column] = [F.when(F.col(key).isNull(), F.lit("null_key"))]
     codes += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in not_null]
-    codes += [F.when(F.char_length(c) > n, F.lit(f"too_long:{c}"))
-              for c, n in max_lengths.items()]
-    for i, (col, keys) in enumerate((parents or {}).items()):
-        flag = f"_has_parent_{i}"
-        known = (keys.select(F.col(keys.columns[0]).alias(col)).filter(F.col(col).isNotNull())
-                 .distinct().withColumn(flag, F.lit(True)))
-        out = out.join(known, col, "left")
-        codes.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(),
-                            F.lit(f"missing_parent:{col}")))
-    reasons = present_codes(*codes)
-    flags = [c for c in out.columns if c.startswith("_has_parent_")]
-    return out.withColumn("reasons", reasons).drop(*flags).select(*batch.columns, "reasons")
-
-
-def conform_schema(batch: DataFrame, table: str, loaded_at: dt.datetime) -> DataFrame:
+    codes += [F.when(F.col(f"_orphan_{c}"), F.lit(f"missing_parent:{c}")) for c in foreign_keys]
+    reasons = F.array_sort(F.array_union("conform_issues", present_codes(*codes)))
+    return (flag_orphans(batch, orphans, foreign_keys)
+            .select(*[c for c in batch.columns if c != "conform_issues"],
+                    reasons.alias("reasons")))
+
+
+def conform_schema(batch: DataFrame, table: str, loaded_at: dt.datetime | None) -> DataFrame:
     """Cast a batch to the declared types of a raw table, as an insert would.
 
     Money is rounded to its declared scale (halves away from zero); a value
     that does not fit its type becomes NULL and is named in ``conform_issues``
     as ``overflow:COLUMN``; a string longer than declared is named as
     ``too_long:COLUMN`` (kept, for the load rules to refuse); an omitted
-    ``created_at`` becomes ``loaded_at``. Columns missing from the batch are NULL.
+    ``created_at`` becomes ``loaded_at``, if one is given. Columns missing from
+    the batch are NULL; columns that already have their declared type stay as they are.
     """
+    given = {f.name: f.dataType for f in batch.schema.fields}
     issues: list[Column] = []
     cols = []
     for f in RAW_TABLES[table].fields:
-        src = F.col(f.name) if f.name in batch.columns else F.lit(None)
-        if isinstance(f.dataType, T.DecimalType):
-            value = F.round(src.try_cast("decimal(38,18)"), f.dataType.scale).try_cast(f.dataType)
-        else:
-            value = src.try_cast(f.dataType)
-        if f.name == "created_at":
+        value = src = F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType)
+        if given.get(f.name, f.dataType) != f.dataType:
+            if isinstance(f.dataType, T.DecimalType):
+                src_value = src.try_cast("decimal(38,18)")
+                value = F.round(src_value, f.dataType.scale).try_cast(f.dataType)
+            else:
+                value = src.try_cast(f.dataType)
+            issues.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"overflow:{f.name}")))
+        if f.name == "created_at" and loaded_at is not None:
             value = F.coalesce(value, ntz(loaded_at))
-        issues.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"overflow:{f.name}")))
         limit = MAX_LENGTHS.get(table, {}).get(f.name)
         if limit:
             issues.append(F.when(F.char_length(value) > limit, F.lit(f"too_long:{f.name}")))
         cols.append(value.alias(f.name))
-    return batch.select(*cols, present_codes(*issues).alias("conform_issues"))
+    return batch.select(*cols, present_codes(F.lit(None).cast("string"), *issues)
+                        .alias("conform_issues"))

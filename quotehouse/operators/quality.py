@@ -19,6 +19,7 @@ finding of every rule, and a single aggregation counts them all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotehouse.functions.arrays import present_codes
 from quotehouse.schemas import ACCOUNT_TYPES, EXCHANGES, ORDER_STATUSES, SECTORS, SIDES
 
 
@@ -177,6 +179,23 @@ def mart_suite() -> Suite:
                  positive=["stock_count"]))
 
 
+def broken_rules(rules: list[Rule], is_orphan: Callable[[str], Column]) -> Column:
+    """The sorted codes CHECK:COLUMN of the rules one row breaks, for a model's rules.
+
+    ``is_orphan`` gives the condition that a foreign key column has no parent. Unique
+    rules concern several rows and are left out.
+    """
+    codes = []
+    for r in rules:
+        c = F.col(r.column)
+        broken = {"not_null": c.isNull(), "positive": c <= 0,
+                  "accepted_values": c.isNotNull() & ~c.isin(list(r.values)),
+                  "relationships": is_orphan(r.column) if r.check == "relationships" else None}
+        if r.check in broken:
+            codes.append(F.when(broken[r.check], F.lit(f"{r.check}:{r.column}")))
+    return present_codes(*codes)
+
+
 # ---------------------------------------------------------------- batched detail
 
 _COUNT_SCHEMA = "model string, check_name string, column_name string, failures bigint"

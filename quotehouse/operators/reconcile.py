@@ -95,3 +95,20 @@ def totals_check(name: str, mart_value: DataFrame, fact_value: DataFrame) -> Dat
                      F.max(F.when(F.col("side") == "fact", F.col("v"))).alias("fact_value"))
             .select(F.lit(name).alias("check_name"), "mart_value", "fact_value",
                     F.col("mart_value").eqNullSafe(F.col("fact_value")).alias("matches")))
+
+
+def symbol_case_collisions(stocks: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Symbols that match a listing only after trimming and upper-casing, with their rows.
+
+    A symbol that matches several listings has a row for each. Rows are counted per symbol
+    first, so the joins see each spelling once.
+    """
+    counts = reduce(DataFrame.unionByName, [
+        df.filter(F.col("symbol").isNotNull())
+        .groupBy(F.lit(name).alias("table_name"), "symbol").agg(F.count(F.lit(1)).alias("occurrences"))
+        for name, df in tables.items()])
+    loose = F.upper(F.btrim("symbol", F.lit(" \t\r\n")))
+    listed = stocks.select("symbol")
+    return (counts.join(listed, "symbol", "left_anti").withColumn("_loose", loose)
+            .join(listed.select(F.col("symbol").alias("listed_symbol"), loose.alias("_loose")), "_loose")
+            .select("table_name", "symbol", "listed_symbol", "occurrences"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quotehouse.functions.arrays import present_codes
 from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
-                                   retry)
-from quotehouse.plans import ingest, loads, refresh
+                                   reports, retry)
+from quotehouse.plans import ingest, loads, quarantine, refresh
 from quotehouse.session import work_dir
 from quotehouse.sources import archive, responses
 from quotehouse.sources.tables import scan_raw
@@ -356,6 +356,13 @@ def reject_trades(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADE
     return loads.read_quarantine(spark, wh, "trades").select("trade_id", "reasons")
 
 
+def initial_load(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT,
+                 warehouse: str | None = None) -> DataFrame:
+    """Load all five extracts into ``warehouse`` (default: a fresh folder); report per table."""
+    return loads.initial_load(spark, landed(spark, root), warehouse or work_dir(spark, "warehouse"),
+                              loaded_at)
+
+
 def overlong_values(spark: SparkSession, root: str) -> DataFrame:
     """Text values longer than their declared column length in the four extracts."""
     return loads.overlong_values(extracts(spark, root))
@@ -545,11 +552,48 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return refresh.refresh_warehouse(spark, raw, warehouse, as_of)
 
 
+def quarantine_staging_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside raw rows that would stop the refresh; return them with their reasons."""
+    return quarantine.screen_staging(spark, landed(spark, root), work_dir(spark, "warehouse"))
+
+
 def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
     """Raw daily bars that share a symbol and date, which the price table must hold only once."""
     return reconcile.duplicate_bars(scan_raw(spark, root, "daily_prices"))
 
 
+# ---------------------------------------------------------------- reports
+
+def order_execution_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock: orders by status, and what share of the ordered quantity traded."""
+    return reports.order_execution_summary(*[scan_raw(spark, root, t)
+                                             for t in ("stocks", "stock_orders", "trades")])
+
+
+def account_position_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each account holds of each stock, valued at the latest close."""
+    return reports.account_position_summary(scan_raw(spark, root, "trades"),
+                                            scan_raw(spark, root, "daily_prices"))
+
+
+def account_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end statement of each account: amounts bought and sold, holdings at closes."""
+    return reports.account_monthly_statements(scan_raw(spark, root, "trades"),
+                                              scan_raw(spark, root, "daily_prices"))
+
+
+def price_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays on which a listed symbol should have a bar but has none."""
+    return retry.price_gaps(scan_raw(spark, root, "stocks"), scan_raw(spark, root, "daily_prices"))
+
+
+def symbol_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols that match a listing only after trimming and upper-casing, with their rows."""
+    return reconcile.symbol_case_collisions(
+        scan_raw(spark, root, "stocks"),
+        {t: scan_raw(spark, root, t) for t in ("stock_orders", "trades", "quote_responses")})
+
+
 # ---------------------------------------------------------------- streaming
 
 def ingest_new_files(spark: SparkSession, root: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:

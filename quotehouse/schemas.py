@@ -89,6 +89,7 @@ MAX_LENGTHS = {
                      "status": 20},
     "trades": {"trade_id": 20, "order_id": 20, "account_id": 20, "symbol": 10,
                "trade_type": 10},
+    "daily_prices": {"symbol": 10},
 }
 
 # Primary key of each raw table.
@@ -97,7 +98,10 @@ KEYS = {"stocks": "symbol", "accounts": "account_id", "stock_orders": "order_id"
 
 # Columns declared NOT NULL besides the key.
 NOT_NULL = {"stocks": ["company_name"], "accounts": ["user_name"], "stock_orders": [],
-            "trades": [], "daily_prices": ["price_date"]}
+            "trades": [], "daily_prices": ["symbol", "price_date"]}
+
+# Columns that together may occur only once, besides the key.
+UNIQUE = {"daily_prices": ["symbol", "price_date"]}
 
 # Accepted values of the enumerated columns.
 SECTORS = ["Technology", "Finance", "Healthcare", "Energy", "Consumer Discretionary",

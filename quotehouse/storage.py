@@ -8,6 +8,7 @@ overwrite, which rewrites only the partitions present in the written rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -54,4 +55,5 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """A stored table, or an empty frame of ``schema`` when nothing was stored yet."""
     if table_exists(spark, path):
         return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    # The filter tells Spark that there is nothing, so joins with the frame fall away.
+    return spark.createDataFrame([], schema).filter(F.lit(False))
