@@ -28,7 +28,7 @@ from quotehouse.schemas import MAX_LENGTHS, RAW_TABLES
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
 
-def conform_bars(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def conform_bars(bars: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
     """Round prices to cents as ``decimal(10,2)`` and stamp the load time.
 
     ``overflow`` is true when a rounded price needs more than 8 integer digits
@@ -39,7 +39,8 @@ def conform_bars(bars: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     over = over | F.coalesce(F.char_length("symbol") > 10, F.lit(False))
     rest = [c for c in bars.columns if c not in PRICES + ["volume"]]
     return bars.select(*rest, *[cents(F.col(c)).alias(c) for c in PRICES], "volume",
-                       ntz(loaded_at).alias("created_at"),
+                       (loaded_at if isinstance(loaded_at, Column) else ntz(loaded_at))
+                       .alias("created_at"),
                        over.alias("overflow"))
 
 
@@ -71,7 +72,8 @@ def unseen_keys(batch: DataFrame, target: DataFrame, keys: list[str],
     return batch.join(tkeys, keys, "left_anti")
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str], order_by: str,
+def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str],
+                     order_by: str | list[str],
                      date_col: str | None = None) -> DataFrame:
     """The batch rows to append: the first arrival of each key the target lacks.
 

@@ -121,7 +121,11 @@ def mart_stock_performance(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     ``bars`` are staged bars (stg_daily_prices or the price fact). An unpriced
     stock has NULL metrics, not zeros.
     """
-    stats = symbol_price_stats(bars)
+    return stock_performance(stocks, symbol_price_stats(bars))
+
+
+def stock_performance(stocks: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`mart_stock_performance` from the :func:`symbol_price_stats` of the bars."""
     o, c = F.col("latest_open_price"), F.col("latest_close_price")
     return (stocks.select("symbol", "company_name", "sector", "exchange")
             .join(stats, "symbol", "left")
@@ -143,8 +147,16 @@ def mart_sector_performance(stocks: DataFrame, bars: DataFrame, as_of: dt.date,
     Means are unweighted means of per-stock values that skip NULLs; unpriced
     stocks still count. Busiest sector first, NULL volume first.
     """
-    recent_from = as_of - dt.timedelta(days=days)
-    stats = symbol_price_stats(bars, recent_from)
+    return sector_performance(stocks, symbol_price_stats(bars, recent_from(as_of, days)))
+
+
+def recent_from(as_of: dt.date, days: int = 30) -> dt.date:
+    """The first of the recent days of a report."""
+    return as_of - dt.timedelta(days=days)
+
+
+def sector_performance(stocks: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`mart_sector_performance` from the :func:`symbol_price_stats` of the bars."""
     per_stock = (stocks.select("symbol", "sector", "exchange")
                  .join(stats, "symbol", "left")
                  .select("sector", "exchange", "symbol",

@@ -48,6 +48,10 @@ def appended_prices_path(warehouse: str) -> str:
     return f"{warehouse}/raw/daily_prices"
 
 
+def report_path(warehouse: str) -> str:
+    return f"{warehouse}/reports/ingest"
+
+
 APPENDED_SCHEMA = T.StructType(list(DAILY_PRICES.fields)
                                + [T.StructField("batch", T.StringType())])
 
@@ -111,7 +115,7 @@ def failed_symbols(outcomes: DataFrame) -> DataFrame:
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: DataFrame,
-                     stocks: DataFrame, warehouse: str, loaded_at: dt.datetime,
+                     stocks: DataFrame, warehouse: str, loaded_at: dt.datetime | None,
                      batch: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Ingest one batch of landed responses; return the per-response report.
 
@@ -121,7 +125,8 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     rounded price fits ``decimal(10,2)``). Bars of responses that pass are
     appended when their (symbol, price_date) is not in the raw table yet, the
     earliest fetch winning; later corrections are ignored. Running the same
-    input again inserts nothing.
+    input again inserts nothing. Without a ``loaded_at`` the batch holds several days, each
+    ingested after the one before it and stamped with the end of its own ingest day.
 
     The appended bars and the report rows are stored under ``batch`` (a new
     tag per call by default) with dynamic partition overwrite: replaying a
@@ -138,7 +143,9 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
 
     bars = flatten_daily_series(ok).persist(StorageLevel.MEMORY_AND_DISK)
     archive_parquet(bars, archive)
-    conformed = conform_bars(bars, loaded_at)
+    day_end = F.col("ingest_date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    stamp = day_end if loaded_at is None else ntz(loaded_at)
+    conformed = conform_bars(bars, stamp)
 
     per_resp = load_outcomes(conformed, stocks)
     eligible = conformed.join(per_resp.filter("load_ok").select("symbol", "fetched_at"),
@@ -147,7 +154,8 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     target = raw_prices(spark, landed_prices, warehouse, excluding_batch=batch)
     # Materialise the new bars before appending: re-evaluated after the append,
     # the anti-join would find them in the target.
-    new = insert_if_absent(target, eligible, ["symbol", "price_date"], "fetched_at",
+    arrival = ["ingest_date", "fetched_at"] if loaded_at is None else "fetched_at"
+    new = insert_if_absent(target, eligible, ["symbol", "price_date"], arrival,
                            date_col="price_date").checkpoint(eager=True)
     start = target.agg(F.max("id")).first()[0] or 0
     with_ids = assign_price_ids(new, start)
@@ -167,12 +175,11 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
         F.when(F.col("status") == "ok", F.coalesce("rows_parsed", F.lit(0)))
         .otherwise(0).cast("int").alias("rows_parsed"),
         F.coalesce("inserted", F.lit(0)).cast("int").alias("rows_inserted"))
-    report_path = f"{warehouse}/reports/ingest"
-    replace_partitions(report.withColumn("loaded_at", ntz(loaded_at))
-                       .withColumn("batch", F.lit(batch)), report_path, ["batch"])
+    replace_partitions(report.withColumn("loaded_at", stamp)
+                       .withColumn("batch", F.lit(batch)), report_path(warehouse), ["batch"])
     bars.unpersist()
     resp.unpersist()
-    stored = (read_table(spark, report_path, REPORT_SCHEMA)
+    stored = (read_table(spark, report_path(warehouse), REPORT_SCHEMA)
               .filter(F.col("batch") == batch).select(*REPORT_COLUMNS))
     if raise_on_failure and stored.filter(F.col("failed_stage").isNotNull()).limit(1).count():
         raise IngestFailed("some responses failed; see the ingest report")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotehouse.functions.arrays import present_codes
 from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
                                    reports, retry)
-from quotehouse.plans import ingest, loads, quarantine, refresh
+from quotehouse.plans import daily, ingest, loads, quarantine, refresh
 from quotehouse.session import work_dir
 from quotehouse.sources import archive, responses
 from quotehouse.sources.tables import scan_raw
@@ -552,6 +552,15 @@ def refresh_warehouse(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     return refresh.refresh_warehouse(spark, raw, warehouse, as_of)
 
 
+def daily_warehouse_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The daily job for every landed ingest day in turn; one record per day.
+
+    With a ``warehouse`` that holds earlier runs, only the days after them are run.
+    """
+    return daily.run_days(spark, landed_responses(spark, root), landed(spark, root),
+                          warehouse or work_dir(spark, "warehouse"))
+
+
 def quarantine_staging_failures(spark: SparkSession, root: str) -> DataFrame:
     """Set aside raw rows that would stop the refresh; return them with their reasons."""
     return quarantine.screen_staging(spark, landed(spark, root), work_dir(spark, "warehouse"))

@@ -22,9 +22,8 @@ from quotehouse.functions.times import ntz
 from quotehouse.operators.load import (conform_schema, enforce_constraints, first_arrivals,
                                        orphan_values)
 from quotehouse.schemas import KEYS, MAX_LENGTHS, NOT_NULL, RAW_TABLES, UNIQUE
-from quotehouse.session import ensure_checkpoint_root, work_dir
-from quotehouse.storage import (append_rows, read_or_empty, read_table, replace_table,
-                                table_exists)
+from quotehouse.session import ensure_checkpoint_root
+from quotehouse.storage import append_rows, read_or_empty, saved, table_exists
 
 # Foreign keys of each raw table: column -> (parent table, parent column).
 FOREIGN_KEYS = {
@@ -81,13 +80,6 @@ def read_quarantine(spark: SparkSession, warehouse: str, table: str) -> DataFram
     return _stored(spark, quarantine_path(warehouse, table), quarantine_schema(table))
 
 
-def stored_orphans(spark: SparkSession, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Foreign key values without a parent, stored so that their size is known."""
-    path = work_dir(spark, "orphans")
-    replace_table(orphan_values(rows, parents), path)
-    return read_table(spark, path)
-
-
 def check_batch(spark: SparkSession, batch: DataFrame, table: str, warehouse: str) -> DataFrame:
     """One row per key of ``batch`` with ``reasons`` (empty when accepted).
 
@@ -97,7 +89,7 @@ def check_batch(spark: SparkSession, batch: DataFrame, table: str, warehouse: st
     batch = conform_schema(batch, table, loaded_at=None)
     parents = {col: read_raw(spark, warehouse, ptable).select(pcol)
                for col, (ptable, pcol) in FOREIGN_KEYS.get(table, {}).items()}
-    orphans = stored_orphans(spark, batch, parents) if parents else None
+    orphans = saved(orphan_values(batch, parents)) if parents else None
     keyed = batch.filter(F.col(key).isNotNull()).dropDuplicates([key])
     batch = keyed.unionByName(batch.filter(F.col(key).isNull()).distinct())
     return enforce_constraints(batch, key, NOT_NULL[table], list(parents), orphans)

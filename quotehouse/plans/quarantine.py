@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotehouse.operators import quality
-from quotehouse.operators.load import flag_orphans
-from quotehouse.plans.loads import LOAD_ORDER, stored_orphans
+from quotehouse.operators.load import flag_orphans, orphan_values
+from quotehouse.plans.loads import LOAD_ORDER
 from quotehouse.plans.refresh import ChecksFailed, staging
 from quotehouse.schemas import KEYS, RAW_TABLES
-from quotehouse.storage import read_or_empty, read_table, replace_table
+from quotehouse.storage import read_or_empty, read_table, replace_table, saved
 
 MODELS = {"stocks": "stg_stocks", "accounts": "stg_accounts", "stock_orders": "stg_orders",
           "trades": "stg_trades", "daily_prices": "stg_daily_prices"}
@@ -65,7 +65,7 @@ def screen_staging(spark: SparkSession, raw: dict[str, DataFrame], folder: str)
         parents = {r.column: kept[r.parent[0]].select(r.parent[1])
                    for r in rules if r.check == "relationships"}
         rows = staged[model]
-        orphans = stored_orphans(spark, rows, parents) if parents else None
+        orphans = saved(orphan_values(rows, parents)) if parents else None
         rows = flag_orphans(rows.dropDuplicates([RENAMED.get(KEYS[table], KEYS[table])]),
                             orphans, list(parents))
         reasons = quality.broken_rules(rules, lambda c: F.col(f"_orphan_{c}"))

@@ -12,18 +12,23 @@ by asking for an exception.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.operators import incremental, marts, models, quality
-from quotehouse.storage import read_table, replace_table
+from quotehouse.storage import read_table, replace_table, saved
 
 VIEWS = ["stg_stocks", "stg_accounts", "stg_orders", "stg_trades", "stg_daily_prices",
          "dim_stocks", "dim_accounts", "fct_orders", "fct_trades", "fct_daily_prices"]
 
 
+MARTS = ["mart_account_summary", "mart_daily_trading", "mart_stock_performance",
+         "mart_sector_performance"]
+
+
 class ChecksFailed(RuntimeError):
     """Raised by a refresh asked to fail loudly when a check failed."""
 
@@ -60,19 +65,22 @@ def publish_views(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
 
 def build_marts(stocks: DataFrame, accounts: DataFrame, trades: DataFrame, bars: DataFrame,
                 as_of: dt.date) -> dict[str, DataFrame]:
+    """The four marts. Both price marts read one stored aggregation of the bars by symbol."""
+    prices = saved(marts.symbol_price_stats(bars, marts.recent_from(as_of)))
     return {"mart_account_summary": marts.mart_account_summary(accounts, trades),
             "mart_daily_trading": marts.mart_daily_trading(trades, stocks),
-            "mart_stock_performance": marts.mart_stock_performance(stocks, bars),
-            "mart_sector_performance": marts.mart_sector_performance(stocks, bars, as_of)}
+            "mart_stock_performance": marts.stock_performance(stocks, prices),
+            "mart_sector_performance": marts.sector_performance(stocks, prices)}
 
 
 def publish_marts(spark: SparkSession, built: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace each mart in full under ``folder``; return the stored tables read back."""
-    stored = {}
-    for name, df in built.items():
-        replace_table(df, f"{folder}/{name}")
-        stored[name] = read_table(spark, f"{folder}/{name}")
-    return stored
+    """Replace each mart in full under ``folder``; return the stored tables read back.
+
+    The marts are written side by side, so small ones don't wait for the cores that large ones leave.
+    """
+    with ThreadPoolExecutor(len(MARTS)) as pool:
+        list(pool.map(lambda name: replace_table(built[name], f"{folder}/{name}"), built))
+    return {name: read_table(spark, f"{folder}/{name}") for name in built}
 
 
 def mart_row_counts(stored: dict[str, DataFrame]) -> DataFrame:
@@ -83,27 +91,50 @@ def mart_row_counts(stored: dict[str, DataFrame]) -> DataFrame:
                    for name, df in stored.items()])
 
 
+def check_staging(spark: SparkSession, stg: dict[str, DataFrame], suite: quality.Suite,
+                  path: str) -> DataFrame:
+    """Run a suite over the staging models and store its report."""
+    replace_table(quality.run_suite(stg, suite, keep_order=True).withColumn("layer", F.lit(1)), path)
+    return read_table(spark, path)
+
+
+def has_failures(report: DataFrame) -> bool:
+    return report.filter(F.col("status") == "fail").limit(1).count() > 0
+
+
+def fact_path(warehouse: str) -> str:
+    return f"{warehouse}/core/fct_daily_prices"
+
+
+def extend_and_publish(spark: SparkSession, stg: dict[str, DataFrame], warehouse: str,
+                       as_of: dt.date, only: set[str] | None = None) -> dict[str, DataFrame]:
+    """Extend the price fact by the newly dated bars and replace the marts; the stored marts.
+
+    ``only`` names the marts whose inputs changed; the others stay as they are.
+    """
+    fact = fact_path(warehouse)
+    incremental.refresh_price_fact(spark, stg["stg_daily_prices"], fact)
+    built = build_marts(
+        models.dim_stocks(stg["stg_stocks"]), models.dim_accounts(stg["stg_accounts"]),
+        models.fct_trades(stg["stg_trades"]), incremental.fact_rows(spark, fact), as_of)
+    return publish_marts(spark, {n: df for n, df in built.items() if only is None or n in only},
+                         f"{warehouse}/mart")
+
+
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
                       as_of: dt.date, raise_on_failure: bool = False) -> DataFrame:
     """One daily refresh; returns the check report (staging rows, then mart rows)."""
     stg = staging(raw)
     report_path = f"{warehouse}/reports/checks"
-    replace_table(quality.run_suite(stg, quality.staging_suite(), keep_order=True)
-                  .withColumn("layer", F.lit(1)), report_path)
-    staged_report = read_table(spark, report_path)
-    if staged_report.filter(F.col("status") == "fail").limit(1).count() == 0:
-        fact = f"{warehouse}/core/fct_daily_prices"
-        incremental.refresh_price_fact(spark, stg["stg_daily_prices"], fact)
-        stored = publish_marts(spark, build_marts(
-            models.dim_stocks(stg["stg_stocks"]), models.dim_accounts(stg["stg_accounts"]),
-            models.fct_trades(stg["stg_trades"]), incremental.fact_rows(spark, fact), as_of),
-            f"{warehouse}/mart")
+    staged_report = check_staging(spark, stg, quality.staging_suite(), report_path)
+    if not has_failures(staged_report):
+        stored = extend_and_publish(spark, stg, warehouse, as_of)
         mart_report = (quality.run_suite(stored, quality.mart_suite(), keep_order=True)
                        .withColumn("layer", F.lit(2)))
-        replace_table(staged_report.unionByName(mart_report), f"{report_path}_all")
         report_path = f"{report_path}_all"
+        replace_table(staged_report.unionByName(mart_report), report_path)
     report = (read_table(spark, report_path).orderBy("layer", "rule_no")
               .select("model", "check_name", "column_name", "failures", "status"))
-    if raise_on_failure and report.filter(F.col("status") == "fail").limit(1).count():
+    if raise_on_failure and has_failures(report):
         raise ChecksFailed("data checks failed; see the check report")
     return report

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotehouse.session import work_dir
+
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path`` with ``df``."""
@@ -51,6 +53,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a work folder and go on from the stored rows."""
+    path = work_dir(df.sparkSession, "saved")
+    replace_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table, or an empty frame of ``schema`` when nothing was stored yet."""
     if table_exists(spark, path):
