@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotehouse.llm import (importance, language_id, mixing, neighbours, packing, quality_rules,
-                            sharding, simhash_dedup, suffix_dedup, token_files)
+from quotehouse.llm import (fill_in_middle, filter_audit, importance, instruction_packing, language_id,
+                            mixing, neighbours, packing, quality_rules, sharding, simhash_dedup,
+                            suffix_dedup, token_files)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +73,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.shard_documents(table(spark, folder, "documents"), 40)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def packed_examples(spark: SparkSession, folder: str, end_id: int = 1) -> DataFrame:
+    """The sequence and place of every piece of every document, in tokens."""
+    pieces = instruction_packing.pack_examples(table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"], end_id)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and moved back."""
+    outputs = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    return fill_in_middle.restored_texts(outputs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"))
