@@ -21,9 +21,13 @@ from quotehouse.llm.common import saved
 #: About how many documents of each language the model learns from.
 TRAINING_DOCS = 2_000
 ROUNDS = 3
-#: Longest piece and longest stretch scored at once, in bytes. Longer words are scored
-#: stretch by stretch.
-PIECE_BYTES, STRETCH = 10, 40
+#: Share of each model that all bytes have alike, so no text is impossible in any language.
+BYTE_SHARE = 0.001
+#: Places after which the forward values are scaled up again. They fall by at most 1e-6 a byte,
+#: so none is lost over the longest piece and these places.
+SCALE_EVERY = 8
+#: Words, and their bytes, that are scored at once.
+BATCH_WORDS, BATCH_BYTES = 20_000, 1_000_000
 #: Counts each language borrows from all languages together.
 PRIOR = 2_000.0
 #: Distinct words whose scores a task remembers.
@@ -33,20 +37,25 @@ _BASE = 0x100000001B3
 
 
 class Pieces:
-    """The vocabulary as sorted hashes, and the forward algorithm over it.
+    """The vocabulary as sorted hashes of each length, and the forward algorithm over it.
 
-    ``file`` lists base64 pieces with their ranks, one a line. All single bytes are
-    pieces, so every word has a segmentation.
+    ``file`` lists base64 pieces with their ranks, one a line. Pieces that no lower-case word
+    can hold are left out; all single bytes are pieces, so every word has a segmentation.
     """
 
     def __init__(self, file: str):
         with open(file, "rb") as lines:
             pieces = {base64.b64decode(line.split()[0]) for line in lines}
-        pieces = {p for p in pieces if len(p) <= PIECE_BYTES and p == p.lower()}
+        pieces = {p for p in pieces if p == p.lower() and p.split() in ([p], [p[1:]])}
         pieces |= {bytes([b]) for b in range(256)}
-        keys = np.array([self.key(p) for p in pieces], dtype=np.uint64)
-        self.keys = np.sort(keys)
-        self.powers = [np.uint64(pow(_BASE, k, 2 ** 64)) for k in range(PIECE_BYTES)]
+        longest = max(map(len, pieces))
+        self.keys = [np.sort(np.array([self.key(p) for p in pieces if len(p) == n], dtype=np.uint64))
+                     for n in range(1, longest + 1)]
+        self.first = np.cumsum([0, *map(len, self.keys)])
+        self.powers = [np.uint64(pow(_BASE, k, 2 ** 64)) for k in range(longest)]
+
+    def __len__(self) -> int:
+        return int(self.first[-1])
 
     @staticmethod
     def key(piece: bytes) -> int:
@@ -55,61 +64,103 @@ class Pieces:
             value = (value * _BASE + b + 1) % 2 ** 64
         return value
 
-    def lattice(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Of words of one length (a row of bytes each): (start, end, rows, pieces found)."""
-        length = words.shape[1]
-        for end in range(1, length + 1):
-            value = np.zeros(len(words), np.uint64)
-            for start in range(end - 1, max(-1, end - 1 - PIECE_BYTES), -1):
-                value = value + (words[:, start] + np.uint64(1)) * self.powers[end - 1 - start]
-                at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-                rows = np.flatnonzero(self.keys[at] == value)
-                if len(rows):
-                    yield start, end, rows, at[rows]
+    def lattice(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, list]]:
+        """For each place in the words: how many words reach it, and the pieces that end there.
+
+        ``words`` has a column of bytes for each word, longest word first. A piece is a
+        start, the words that have it there, and its number in each of them.
+        """
+        places = len(words)
+        value = np.zeros(words.shape, np.uint64)
+        ending = [[] for _ in range(places + 1)]
+        for size, keys in enumerate(self.keys[:places], 1):
+            value[size - 1:] += (words[:places - size + 1] + np.uint64(1)) * self.powers[size - 1]
+            if not len(keys):
+                continue
+            at = np.minimum(np.searchsorted(keys, value[size - 1:]), len(keys) - 1)
+            starts, rows = np.nonzero(keys[at] == value[size - 1:])
+            whole = starts + size <= lengths[rows]  # not in the filling after a shorter word
+            starts, rows = starts[whole], rows[whole]
+            pieces = at[starts, rows] + self.first[size - 1]
+            edges = np.flatnonzero(np.diff(starts, prepend=-1, append=-1))
+            for low, high in zip(edges, edges[1:]):
+                ending[starts[low] + size].append((int(starts[low]), rows[low:high], pieces[low:high]))
+        active = np.searchsorted(-lengths, -np.arange(places + 1), side="right")
+        yield from ((end, int(active[end]), ending[end]) for end in range(1, places + 1))
 
     def log_probability(self, words: list[bytes], chances: np.ndarray) -> np.ndarray:
         """For each word a row with its log probability under each column of ``chances``."""
         out = np.zeros((len(words), chances.shape[1]))
-        for own, matrix in by_length(words):
-            forward = np.zeros((matrix.shape[1] + 1, len(matrix), chances.shape[1]))
-            forward[0] = 1
-            for start, end, rows, pieces in self.lattice(matrix):
-                forward[end, rows] += forward[start, rows] * chances[pieces]
-            np.add.at(out, own, np.log(forward[-1]))
+        for own, matrix, lengths in longest_first(words):
+            forward = np.zeros((len(matrix) + 1, len(own), chances.shape[1]))
+            forward[0], logs = 1, np.zeros((len(own), chances.shape[1]))
+            for end, active, found in self.lattice(matrix, lengths):
+                for start, rows, pieces in found:
+                    forward[end, rows] += forward[start, rows] * chances[pieces]
+                if end % SCALE_EVERY == 0:
+                    recent = forward[max(0, end - len(self.keys)):end + 1, :active]
+                    scale = recent.max(axis=0)
+                    recent /= scale
+                    logs[:active] += np.log(scale)
+                done = np.flatnonzero(lengths[:active] == end)
+                out[own[done]] = np.log(forward[end, done]) + logs[done]
         return out
 
     def expected(self, words: list[bytes], counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Expected number of times each piece is used, by one model, over ``counts`` of words."""
-        total = np.zeros(len(self.keys))
-        for own, matrix in by_length(words):
-            length, edges = matrix.shape[1], list(self.lattice(matrix))
-            forward, backward = np.zeros((2, length + 1, len(matrix)))
-            forward[0] = backward[length] = 1
-            for start, end, rows, pieces in edges:
-                forward[end, rows] += forward[start, rows] * chances[pieces]
+        total = np.zeros(len(self))
+        for own, matrix, lengths in longest_first(words):
+            places, every = len(matrix), np.arange(len(own))
+            # Each value is to be multiplied by e to the power of its log.
+            forward, forward_log, backward, backward_log = np.zeros((4, places + 1, len(own)))
+            forward[0] = backward[lengths, every] = 1
+
+            def rescale(values, logs, new, other_end):
+                low, high = sorted((new, other_end))
+                recent, now = values[low:high + 1], logs[new].copy()
+                scale = recent.max(axis=0)
+                scale[scale == 0] = 1
+                recent /= scale
+                logs[low:high + 1] = now + np.log(scale)
+
+            edges = []
+            for end, _, found in self.lattice(matrix, lengths):
+                forward_log[end] = forward_log[end - 1]
+                for start, rows, pieces in found:
+                    forward[end, rows] += forward[start, rows] * chances[pieces]
+                    edges.append((start, end, rows, pieces))
+                if end % SCALE_EVERY == 0:
+                    rescale(forward, forward_log, end, max(0, end - len(self.keys)))
             # All edges that start at a place come before those that end there.
-            for start, end, rows, pieces in sorted(edges, key=lambda e: -e[0]):
+            edges.sort(key=lambda e: -e[0])
+            at = places
+            for start, end, rows, pieces in edges:
+                while at > start:
+                    if at % SCALE_EVERY == 0:
+                        rescale(backward, backward_log, at, min(places, at + len(self.keys)))
+                    at -= 1
+                    backward_log[at] = backward_log[at + 1]
                 backward[start, rows] += backward[end, rows] * chances[pieces]
-            weight = counts[own] / forward[length]
+            whole = np.log(forward[lengths, every]) + forward_log[lengths, every]
             for start, end, rows, pieces in edges:
-                share = forward[start, rows] * chances[pieces] * backward[end, rows] * weight[rows]
-                total += np.bincount(pieces, share, len(total))
+                logs = forward_log[start, rows] + backward_log[end, rows] - whole[rows]
+                share = forward[start, rows] * chances[pieces] * backward[end, rows] * np.exp(logs)
+                total += np.bincount(pieces, share * counts[own[rows]], len(total))
         return total
 
 
-def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of the words grouped by length: the word of each, and their bytes."""
-    groups: dict[int, tuple[list[int], list[bytes]]] = {}
-    for i, word in enumerate(words):
-        for k in range(0, len(word), STRETCH):
-            part = word[k:k + STRETCH]
-            own, parts = groups.setdefault(len(part), ([], []))
-            own.append(i)
-            parts.append(part)
-    for length, (own, parts) in groups.items():
-        for k in range(0, len(own), 20_000):
-            flat = np.frombuffer(b"".join(parts[k:k + 20_000]), np.uint8)
-            yield np.array(own[k:k + 20_000]), flat.reshape(-1, length).astype(np.uint64)
+def longest_first(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of words of similar, falling length: which words, their bytes (a column each), lengths."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(-lengths, kind="stable")
+    k = 0
+    while k < len(order):
+        longest = int(lengths[order[k]])
+        similar = int((lengths >= longest * 0.75).sum())
+        own = order[k:min(similar, k + max(1, min(BATCH_WORDS, BATCH_BYTES // longest)))]
+        flat = np.frombuffer(b"".join([words[i].ljust(longest, b"\0") for i in own]), np.uint8)
+        yield own, np.ascontiguousarray(flat.reshape(-1, longest).T).astype(np.uint64), lengths[own]
+        k += len(own)
 
 
 def text_words(text: str) -> list[bytes]:
@@ -162,7 +213,7 @@ def fit_languages(docs: DataFrame, vocabulary: str, sample: int = TRAINING_DOCS)
     spark, docs = docs.sparkSession, docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
-    pieces = len(Pieces(vocabulary).keys)
+    pieces = len(Pieces(vocabulary))
     chances = np.full((pieces, len(languages)), 1 / pieces)
     if not languages:
         return LanguageModel(vocabulary, [], chances)
@@ -187,7 +238,8 @@ def fit_languages(docs: DataFrame, vocabulary: str, sample: int = TRAINING_DOCS)
         total = np.zeros_like(chances)
         total[counts["piece"], counts["column"]] = counts["n"]
         common = (total.sum(axis=1, keepdims=True) + 0.01) / (total.sum() + 0.01 * pieces)
-        chances = (total + PRIOR * common) / (total.sum(axis=0) + PRIOR)
+        chances = (1 - BYTE_SHARE) * (total + PRIOR * common) / (total.sum(axis=0) + PRIOR)
+        chances[:256] += BYTE_SHARE / 256
     return LanguageModel(vocabulary, languages, chances)
 
 
