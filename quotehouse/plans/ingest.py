@@ -114,6 +114,13 @@ def failed_symbols(outcomes: DataFrame) -> DataFrame:
                  F.max("fetched_at").alias("last_failed_at")))
 
 
+def _computed(df: DataFrame) -> DataFrame:
+    """Keep ``df`` and compute it now: only then does Spark know how its rows are dealt."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: DataFrame,
                      stocks: DataFrame, warehouse: str, loaded_at: dt.datetime | None,
                      batch: str | None = None, raise_on_failure: bool = False) -> DataFrame:
@@ -136,12 +143,11 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     ensure_checkpoint_root(spark)
     archive = f"{warehouse}/archive"
     # The classified batch feeds the archive, the parser and the report.
-    resp = (classify_payloads(distinct_responses(responses)).drop("retryable")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    resp = _computed(classify_payloads(distinct_responses(responses)).drop("retryable"))
     ok = resp.filter(F.col("status") == "ok")
     archive_json(ok, archive)
 
-    bars = flatten_daily_series(ok).persist(StorageLevel.MEMORY_AND_DISK)
+    bars = _computed(flatten_daily_series(ok))
     archive_parquet(bars, archive)
     day_end = F.col("ingest_date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
     stamp = day_end if loaded_at is None else ntz(loaded_at)

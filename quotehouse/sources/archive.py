@@ -7,8 +7,8 @@ Layout below an archive root::
 
 Writes use dynamic partition overwrite, so rerunning a day replaces only
 that day's snapshots and archiving the same input twice gives the same
-archive. Rows are spread over the cores by a hash of (symbol, ingest_date)
-before the write, so each snapshot is one file written by one task.
+archive. Rows come dealt by (symbol, ingest_date), or are dealt so to find the latest
+fetch, so each snapshot is one file written by one task.
 """
 
 from __future__ import annotations
@@ -55,19 +55,6 @@ def _note_fetched(snapshots: DataFrame, path: str) -> None:
     append_rows(snapshots.select(*FETCHED_SCHEMA.fieldNames()).distinct(), path)
 
 
-def _by_snapshot(df: DataFrame) -> DataFrame:
-    """Spread snapshots over the cluster's cores, each snapshot whole in one task.
-
-    Writing costs per file, not per byte: a few megabytes of snapshots make
-    thousands of small files. Left alone, adaptive execution would coalesce
-    that small input into one task writing every file in turn; an explicit
-    count on a hash of the snapshot key keeps the writers parallel and still
-    gives each (symbol, ingest_date) folder exactly one file.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, F.xxhash64("symbol", "ingest_date"))
-
-
 def latest_per_day(df: DataFrame) -> DataFrame:
     """Rows of the latest fetched_at within each (symbol, ingest_date)."""
     w = Window.partitionBy("symbol", "ingest_date").orderBy(F.col("fetched_at").desc())
@@ -82,8 +69,7 @@ def archive_json(ok_responses: DataFrame, root: str) -> None:
     fetched = f"{root}/json_fetched"
     snapshots = _not_older(latest_per_day(
         ok_responses.select("symbol", "ingest_date", "fetched_at", "body")), fetched)
-    (_by_snapshot(snapshots)
-     .select("body", "symbol", "ingest_date")
+    (snapshots.select("body", "symbol", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol", "ingest_date").text(f"{root}/json"))
     _note_fetched(snapshots, fetched)
@@ -107,11 +93,10 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
     """
     fetched = f"{root}/parquet_fetched"
     snap = _not_older(latest_per_day(bars), fetched)
-    (_by_snapshot(snap)
-     .select("price_date",
-             *[F.col(c).cast("double").alias(c)
-               for c in ("open_price", "high_price", "low_price", "close_price")],
-             "volume", "symbol", "ingest_date")
+    (snap.select("price_date",
+                 *[F.col(c).cast("double").alias(c)
+                   for c in ("open_price", "high_price", "low_price", "close_price")],
+                 "volume", "symbol", "ingest_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol", "ingest_date").parquet(f"{root}/parquet"))
     _note_fetched(snap, fetched)

@@ -4,7 +4,7 @@ A landed response is ``(symbol, ingest_date, fetched_at, body)``; the body
 is the provider's JSON text. Everything here is per-row column expressions
 (JSON parsing, higher-order functions over the parsed series), so it runs
 inside the scan's stage with no shuffle; only de-duplication of repeated
-landings exchanges rows, on the small ``(symbol, fetched_at)`` key.
+landings exchanges rows.
 """
 
 from __future__ import annotations
@@ -22,8 +22,15 @@ RETRYABLE = {"ok": False, "rate_limited": True, "bad_key": False, "quota_exhaust
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each landed response once: rows equal in (symbol, fetched_at) are copies."""
-    return responses.dropDuplicates(["symbol", "fetched_at"])
+    """Each landed response once: rows equal in (symbol, fetched_at) are copies.
+
+    Bodies are dealt by symbol and ingest day, the key of the archive's snapshots, so the
+    archive and the first-arrival rules that follow need not shuffle them again. The count is
+    given, or adaptive execution would leave the many small files of an archive to one task.
+    """
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (responses.repartition(tasks, "symbol", "ingest_date")
+            .dropDuplicates(["symbol", "ingest_date", "fetched_at"]))
 
 
 def top_level(body: Column) -> Column:
