@@ -1,15 +1,15 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Best-fit decreasing with variable capacities: pieces sorted by length enter the open
-sequence with the tightest room. When none has room, the length with the least cost
-per word is opened; packings that may open longer and longer sequences are compared,
-and the cheapest is kept. At the end each sequence shrinks to the smallest permitted
-length that holds its contents.
+The permitted lengths are optimised together: for each new sequence every length is filled
+on trial with the pieces still to be placed, the longest that fits first, and the one with
+the least cost per word is opened. This packing is compared with best-fit decreasing into
+sequences of each single length, and the cheapest is kept. Each sequence finally shrinks to
+the smallest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,27 +32,12 @@ def pack(lengths: list[int], capacities: tuple = CAPACITIES) -> tuple[list[int],
 
     No length may exceed the largest capacity. Ties go by position in ``lengths``.
     """
-    order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
     capacities = tuple(sorted(capacities))
     best = None
-    for largest in capacities:
-        sequence, room, held = [0] * len(lengths), [], []
-        left = sum(lengths)
-        for i in order:
-            n = lengths[i]
-            at = bisect_left(room, (n, -1))
-            if at < len(room):
-                free, s = room.pop(at)
-            else:
-                fits = [c for c in capacities if c >= n]
-                usable = [c for c in fits if c <= largest] or fits[:1]
-                free = min(usable, key=lambda c: sequence_cost(c) / max(1, min(c, left)))
-                s = len(held)
-                held.append(0)
-            left -= n
+    for sequence in [pack_mixed(lengths, capacities), *(pack_alike(lengths, c) for c in capacities)]:
+        held = [0] * (max(sequence, default=-1) + 1)
+        for n, s in zip(lengths, sequence):
             held[s] += n
-            sequence[i] = s
-            insort(room, (free - n, s))
         final = [next(c for c in capacities if c >= n) for n in held]
         cost = sum(map(sequence_cost, final))
         if best is None or cost < best[0]:
@@ -60,6 +45,48 @@ def pack(lengths: list[int], capacities: tuple = CAPACITIES) -> tuple[list[int],
     return best[1:]
 
 
+def pack_alike(lengths: list[int], capacity: int) -> list[int]:
+    """Best-fit decreasing into sequences of one capacity; a longer piece has its own."""
+    sequence, room, opened = [0] * len(lengths), [], 0
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        at = bisect_left(room, (lengths[i], -1))
+        if at < len(room):
+            free, sequence[i] = room.pop(at)
+        else:
+            free, sequence[i] = max(capacity, lengths[i]), opened
+            opened += 1
+        insort(room, (free - lengths[i], sequence[i]))
+    return sequence
+
+
+def pack_mixed(lengths: list[int], capacities: tuple) -> list[int]:
+    """Fill one sequence after another, each of the capacity that costs least per word."""
+    waiting: dict[int, list[int]] = {}
+    for i in reversed(range(len(lengths))):
+        waiting.setdefault(lengths[i], []).append(i)
+    empty, sizes = waiting.pop(0, []), sorted(waiting)
+    sequence, opened = [0] * len(lengths), 0
+    while sizes:
+        trials = []
+        for capacity in capacities:
+            room, taken, at = capacity, [], len(sizes)
+            while (at := bisect_right(sizes, room, hi=at) - 1) >= 0 and room:
+                copies = min(len(waiting[sizes[at]]), room // sizes[at])
+                taken.append((sizes[at], copies))
+                room -= copies * sizes[at]
+            if taken and taken[0][0] == sizes[-1]:  # the longest piece has to go somewhere
+                held = capacity - room
+                final = next(c for c in capacities if c >= held)
+                trials.append((sequence_cost(final) / held, capacity, taken))
+        for size, copies in min(trials)[2]:
+            for _ in range(copies):
+                sequence[waiting[size].pop()] = opened
+            if not waiting[size]:
+                sizes.pop(bisect_left(sizes, size))
+        opened += 1
+    return sequence
+
+
 def pack_documents(docs: DataFrame, capacities: tuple = CAPACITIES,
                    with_text: bool = False) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text) into sequences of words.
