@@ -1,6 +1,7 @@
 """Mixing sources to target weights, in blocks of tokens.
 
-Each source is one stream of tokens cut into blocks of a fixed length. The output is
+Each source is one stream of tokens cut into blocks of a fixed length, shorter in small
+sources, so that they meet their targets too. The output is
 a number of shards; how many blocks of each source a shard holds is drawn at random
 from what the targets leave, so the totals meet the targets to within half a block.
 A source's n-th slot maps through a pseudorandom permutation of its block indices
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from quotehouse.llm.common import cut_words, running_total, saved, word_count
 
-#: Words in a block.
-BLOCK = 128
+#: Words in a block, and the least number of blocks of a source with so many words.
+BLOCK, LEAST_BLOCKS = 128, 64
+#: About how many slots one task makes.
+TASK_SLOTS = 100_000
 #: Output shards the slots are drawn for.
 SHARDS = 256
 #: A source is repeated at most this many times.
@@ -110,15 +113,16 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: tuple = WE
     names = sorted((s for s in known if s is not None)) + [None] * (None in known)
     sizes = [known[s] for s in names]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
-    blocks = [-(-n // block) for n in sizes]
+    words = [max(1, min(block, n // LEAST_BLOCKS)) for n in sizes]
+    blocks = [-(-n // own) for n, own in zip(sizes, words)]
     slots = [round(t * b / n) if n else 0 for t, b, n in zip(targets, blocks, sizes)]
     shards = max(1, min(shards, sum(slots)))
     counts = draw_counts(slots, shards, seed)
     first = np.cumsum(counts, axis=0) - counts
 
     sources = spark.createDataFrame(
-        [(i, s, n, float(t)) for i, (s, n, t) in enumerate(zip(names, sizes, targets))],
-        "stream int, _name string, source_size long, target double")
+        [(i, s, n, float(t), own) for i, (s, n, t, own) in enumerate(zip(names, sizes, targets, words))],
+        "stream int, _name string, source_size long, target double, block_words int")
     rows = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_name")))
             .drop("_name"))
     rows = saved(running_total(rows, "stream", F.col("size"), ["doc_id", "_hash", "size"], "begins"))
@@ -138,14 +142,15 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: tuple = WE
 
     step = 50_000
     chosen = (drawn.withColumn("_at", F.explode(F.expr(f"sequence(_from, _from + _count - 1, {step})")))
-              .repartition("shard", "stream", "_at")
+              .repartition(1 + sum(slots) // TASK_SLOTS, "shard", "stream", "_at")
               .withColumn("slot", F.explode(F.expr(
                   f"sequence(_at, least(_at + {step}, _from + _count) - 1)")))
               .mapInPandas(index, "shard int, slot long, stream int, block long"))
-    stretches = (rows.where("size > 0").select("stream", "begins", "size", F.explode(F.expr(
-        f"sequence(begins div {block}, (begins + size - 1) div {block})")).alias("block"))
-        .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * block - F.col("begins")))
-        .withColumn("n_words", F.least("size", (F.col("block") + 1) * block - F.col("begins"))
+    own = F.col("block_words")
+    stretches = (rows.where("size > 0").select("stream", "begins", "size", "block_words", F.explode(F.expr(
+        "sequence(begins div block_words, (begins + size - 1) div block_words)")).alias("block"))
+        .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * own - F.col("begins")))
+        .withColumn("n_words", F.least("size", (F.col("block") + 1) * own - F.col("begins"))
                     - F.col("first_word")))
     # Both sides grow with the corpus, which the size Spark expects of drawn slots doesn't show.
     pieces = (chosen.hint("merge").join(stretches, ["stream", "block"])
