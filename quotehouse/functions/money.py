@@ -17,11 +17,6 @@ def cents(col: Column) -> Column:
     return F.round(col, 2).try_cast("decimal(10,2)")
 
 
-def needs_more_digits(col: Column) -> Column:
-    """True when a value rounded to cents does not fit decimal(10,2)."""
-    return col.isNotNull() & F.round(col, 2).try_cast("decimal(10,2)").isNull()
-
-
 def price_change(open_price: Column, close_price: Column) -> Column:
     """Close minus open, two places: decimal(11,2)."""
     return (close_price - open_price).cast("decimal(11,2)")
