@@ -42,8 +42,8 @@ def raw_tables(spark: SparkSession, warehouse: str, day: dt.date) -> dict[str, D
     raw = quarantine.kept_rows(spark, warehouse)
     ingested = (read_or_empty(spark, ingest.appended_prices_path(warehouse), ingest.APPENDED_SCHEMA)
                 .filter(F.col("created_at") < ntz(dt.datetime.combine(day, dt.time()) + dt.timedelta(1))))
-    raw["daily_prices"] = raw["daily_prices"].unionByName(
-        ingested.select(*raw["daily_prices"].columns))
+    raw["daily_prices"] = ingest.with_corrections(spark, raw["daily_prices"].unionByName(
+        ingested.select(*raw["daily_prices"].columns)), warehouse)
     return raw
 
 

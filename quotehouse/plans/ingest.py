@@ -24,10 +24,13 @@ from quotehouse.session import ensure_checkpoint_root
 from quotehouse.sources.archive import archive_json, archive_parquet
 from quotehouse.sources.responses import (classify_payloads, distinct_responses,
                                           flatten_daily_series)
-from quotehouse.storage import read_or_empty, read_table, replace_partitions
+from quotehouse.storage import read_or_empty, read_table, replace_partitions, table_exists
 
 RAW_COLUMNS = [f.name for f in DAILY_PRICES.fields]
 
+# What the provider publishes of a bar, and may correct later.
+VALUES = [*PRICES, "volume"]
+
 REPORT_COLUMNS = ["symbol", "ingest_date", "fetched_at", "status", "failed_stage",
                   "rows_parsed", "rows_inserted"]
 
@@ -58,7 +61,7 @@ APPENDED_SCHEMA = T.StructType(list(DAILY_PRICES.fields)
 
 def raw_prices(spark: SparkSession, landed_prices: DataFrame, warehouse: str,
                excluding_batch: str | None = None) -> DataFrame:
-    """The raw price table: landed bars plus the bars appended by ingests.
+    """The raw price table: landed bars plus the bars appended by ingests, with stored corrections.
 
     ``excluding_batch`` leaves out one batch's own appends, so a replayed
     batch sees the table as it was before its first attempt.
@@ -66,7 +69,27 @@ def raw_prices(spark: SparkSession, landed_prices: DataFrame, warehouse: str,
     appended = read_or_empty(spark, appended_prices_path(warehouse), APPENDED_SCHEMA)
     if excluding_batch is not None:
         appended = appended.filter(F.col("batch") != excluding_batch)
-    return landed_prices.select(*RAW_COLUMNS).unionByName(appended.select(*RAW_COLUMNS))
+    bars = landed_prices.select(*RAW_COLUMNS).unionByName(appended.select(*RAW_COLUMNS))
+    return with_corrections(spark, bars, warehouse)
+
+
+def corrections_path(warehouse: str) -> str:
+    return f"{warehouse}/raw/corrected_prices"
+
+
+CORRECTED_SCHEMA = T.StructType(list(DAILY_PRICES.fields)
+                                + [T.StructField("fetched_at", T.TimestampNTZType())])
+
+
+def with_corrections(spark: SparkSession, bars: DataFrame, warehouse: str) -> DataFrame:
+    """Raw bars, the latest stored correction of a bar standing in its place."""
+    if not table_exists(spark, corrections_path(warehouse)):
+        return bars
+    latest = (read_table(spark, corrections_path(warehouse), CORRECTED_SCHEMA).groupBy("id")
+              .agg(F.max_by(F.struct(*VALUES), "fetched_at").alias("_new")))
+    value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+    return (bars.join(latest, "id", "left")
+            .select(*[value(c) if c in VALUES else c for c in bars.columns]))
 
 
 def load_outcomes(conformed: DataFrame, stocks: DataFrame) -> DataFrame:

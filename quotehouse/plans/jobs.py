@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotehouse.functions.arrays import present_codes
-from quotehouse.operators import (approx, incremental, load, marts, models, quality, reconcile,
-                                   reports, retry)
-from quotehouse.plans import daily, ingest, loads, quarantine, refresh
+from quotehouse.operators import (approx, gains, incremental, load, marts, models, quality,
+                                  reconcile, reports, retry, risk)
+from quotehouse.plans import corrections, daily, ingest, loads, quarantine, refresh
 from quotehouse.session import work_dir
 from quotehouse.sources import archive, responses
 from quotehouse.sources.tables import scan_raw
@@ -566,6 +566,14 @@ def quarantine_staging_failures(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.screen_staging(spark, landed(spark, root), work_dir(spark, "warehouse"))
 
 
+def apply_price_corrections(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                            warehouse: str | None = None) -> DataFrame:
+    """Bring stored bars up to the provider's latest values; one row per changed value."""
+    return corrections.apply_corrections(
+        spark, landed_responses(spark, root), scan_raw(spark, root, "daily_prices"),
+        scan_raw(spark, root, "stocks"), warehouse or work_dir(spark, "warehouse"), as_of)
+
+
 def duplicate_bars(spark: SparkSession, root: str) -> DataFrame:
     """Raw daily bars that share a symbol and date, which the price table must hold only once."""
     return reconcile.duplicate_bars(scan_raw(spark, root, "daily_prices"))
@@ -591,6 +599,16 @@ def account_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
                                               scan_raw(spark, root, "daily_prices"))
 
 
+def realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Gain of every sale against the earliest bought shares the account still holds."""
+    return gains.realized_gains(scan_raw(spark, root, "trades"))
+
+
+def stock_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """How much each stock swings, its deepest fall, and how strongly it moves with the market."""
+    return risk.stock_risk_report(scan_raw(spark, root, "stocks"), scan_raw(spark, root, "daily_prices"))
+
+
 def price_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     """Weekdays on which a listed symbol should have a bar but has none."""
     return retry.price_gaps(scan_raw(spark, root, "stocks"), scan_raw(spark, root, "daily_prices"))

@@ -65,11 +65,16 @@ def publish_views(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
 
 def build_marts(stocks: DataFrame, accounts: DataFrame, trades: DataFrame, bars: DataFrame,
                 as_of: dt.date) -> dict[str, DataFrame]:
-    """The four marts. Both price marts read one stored aggregation of the bars by symbol."""
-    prices = saved(marts.symbol_price_stats(bars, marts.recent_from(as_of)))
+    """The four marts."""
     return {"mart_account_summary": marts.mart_account_summary(accounts, trades),
             "mart_daily_trading": marts.mart_daily_trading(trades, stocks),
-            "mart_stock_performance": marts.stock_performance(stocks, prices),
+            **build_price_marts(stocks, bars, as_of)}
+
+
+def build_price_marts(stocks: DataFrame, bars: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """The two marts of prices, from one stored aggregation of the bars by symbol."""
+    prices = saved(marts.symbol_price_stats(bars, marts.recent_from(as_of)))
+    return {"mart_stock_performance": marts.stock_performance(stocks, prices),
             "mart_sector_performance": marts.sector_performance(stocks, prices)}
 
 
