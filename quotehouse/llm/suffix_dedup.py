@@ -19,13 +19,16 @@ from pyspark.sql import types as T
 
 from quotehouse.llm.common import WORD, saved
 
-#: Every shared passage of this many words is found. It holds a kept suffix among its first
-#: WINDOW words, so HEAD words from there on agree; shared passages from HEAD words on may
-#: be found too.
+#: Shared passages have this many words at least. Such a passage holds a kept suffix among its
+#: first WINDOW words, so HEAD words from there on agree; what agrees in less than PASSAGE
+#: words after its extension isn't one.
 PASSAGE = 50
 WINDOW = 12
 RUN = 4
 HEAD = PASSAGE - WINDOW + 1
+#: Words compared beside a stretch. Where texts agree beyond them, they share further kept
+#: suffixes there, whose first words stand in an even earlier document and make a stretch with it.
+BESIDE = PASSAGE
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -117,8 +120,8 @@ def shared_suffixes(docs: DataFrame) -> DataFrame:
 
 
 def words_beside(words: list[bytes], at: int, after: bool) -> list[bytes]:
-    """The next WINDOW words from a place on, or those before it, nearest first."""
-    return words[at:at + WINDOW] if after else words[max(0, at - WINDOW):at][::-1]
+    """The next BESIDE words from a place on, or those before it, nearest first."""
+    return words[at:at + BESIDE] if after else words[max(0, at - BESIDE):at][::-1]
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.BinaryType())))
@@ -163,18 +166,44 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passages; rows equal in both doc_id and text count as one; a passage repeated only
     inside one document isn't reported; a NULL doc_id comes first.
     """
+    return joined(common_stretches(docs))
+
+
+def joined(stretches: DataFrame) -> DataFrame:
+    """Overlapping and touching stretches of a document as one passage."""
+    along = Window.partitionBy("doc_id", "tag").orderBy("first", "last", "from_doc_id", "from_first")
+    ended = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.struct("first", "last", "from_doc_id", "from_first")
+    return (stretches.withColumn("new", F.coalesce(F.col("first") > ended, F.lit(True)).cast("int"))
+            .withColumn("passage", F.sum("new").over(along)).groupBy("doc_id", "tag", "passage")
+            .agg(F.min(start).alias("start"), F.max("last").alias("last"),
+                 F.array_distinct(F.sort_array(F.collect_list(F.struct("from_doc_id")))).alias("from"))
+            .select("doc_id", "tag", F.col("start.first").alias("first_word"),
+                    (F.col("last") - F.col("start.first")).alias("n_words"), "start.from_doc_id",
+                    F.col("start.from_first").alias("from_first_word"),
+                    F.col("from.from_doc_id").alias("from_doc_ids")))
+
+
+def common_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of PASSAGE words or more that a document has in common with one earlier one.
+
+    Returns doc_id, tag, first, last (the word after it), from_doc_id and from_first.
+    """
     known = identified(docs)
     shared = shared_suffixes(known.select("doc", "tag", "text"))
-    along = Window.partitionBy("doc", "tag").orderBy("at")
-    gap = F.col("at") - F.lag("at").over(along) > HEAD
+    group = ["doc", "tag", "from_doc", "from_tag"]
+    along = Window.partitionBy(*group).orderBy("at")
+    # Inside a stretch the next kept suffix is near. One further on goes with it if both texts
+    # run in step; texts of few words, repeated over and over, needn't.
+    step, from_step = (F.col(at) - F.lag(at).over(along) for at in ("at", "from_at"))
+    gap = (step > HEAD) | ((step > WINDOW) & (step != from_step))
     source = lambda at: F.struct(F.col("from_doc").alias("doc"), F.col("from_tag").alias("tag"), at.alias("at"))
     passages = saved(
         shared.withColumn("new", F.coalesce(gap, F.lit(True)).cast("int"))
-        .withColumn("passage", F.sum("new").over(along)).groupBy("doc", "tag", "passage")
+        .withColumn("passage", F.sum("new").over(along)).groupBy(*group, "passage")
         .agg(F.min("at").alias("first"), (F.max("at") + HEAD).alias("last"),
              F.min_by(source(F.col("from_at")), "at").alias("start"),
-             F.max_by(source(F.col("from_at") + HEAD), "at").alias("end"),
-             F.sort_array(F.collect_set("from_doc")).alias("from_docs")))
+             F.max_by(source(F.col("from_at") + HEAD), "at").alias("end")))
     places = (passages.select("start.*", F.lit(False).alias("after"))
               .union(passages.select("end.*", F.lit(True))).distinct()
               .groupBy("doc", "tag").agg(F.collect_list(F.struct("at", "after")).alias("places")))
@@ -185,17 +214,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ends = [beside.where(F.col("after") == after).select(F.col("place").alias(at), F.col("words").alias(words))
             for after, at, words in [(False, "start", "left"), (True, "end", "right")]]
     found = (passages.join(ends[0], "start").join(ends[1], "end").groupBy("doc", "tag")
-             .agg(F.collect_list(F.struct("first", "last", "left", "right", "start", "from_docs")).alias("found")))
-    known_id = lambda doc: F.when(doc != -2 ** 63, doc)
+             .agg(F.collect_list(F.struct("first", "last", "left", "right", "start")).alias("found")))
     p, more = F.col("x.found"), F.col("x.more")
     return (known.join(found, ["doc", "tag"]).dropDuplicates(["doc", "tag"])
             .select("doc_id", "tag", F.explode(F.arrays_zip(
                 "found", agreeing("text", "found").alias("more"))).alias("x"))
-            .select("doc_id", "tag", (p["first"] - more["before"]).alias("first_word"),
-                    (p["last"] - p["first"] + more["before"] + more["after"]).alias("n_words"),
-                    known_id(p["start"]["doc"]).alias("from_doc_id"),
-                    (p["start"]["at"] - more["before"]).alias("from_first_word"),
-                    F.transform(p["from_docs"], known_id).alias("from_doc_ids")))
+            .select("doc_id", "tag", (p["first"] - more["before"]).alias("first"),
+                    (p["last"] + more["after"]).alias("last"),
+                    F.when(p["start"]["doc"] != -2 ** 63, p["start"]["doc"]).alias("from_doc_id"),
+                    (p["start"]["at"] - more["before"]).alias("from_first"))
+            .where(F.col("last") - F.col("first") >= PASSAGE))
 
 
 @F.pandas_udf(T.StringType())
