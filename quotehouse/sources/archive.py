@@ -2,10 +2,10 @@
 
 Layout below an archive root::
 
-    json/symbol=<S>/ingest_date=<D>/part-*.txt      one body per file
-    parquet/symbol=<S>/ingest_date=<D>/part-*.parquet
+    json/symbol=<S>/ingest_date=<D>/*.txt      one body per file
+    parquet/symbol=<S>/ingest_date=<D>/*.parquet
 
-Writes use dynamic partition overwrite, so rerunning a day replaces only
+Writes replace only the partitions they hold, so rerunning a day replaces only
 that day's snapshots and archiving the same input twice gives the same
 archive. Rows come dealt by (symbol, ingest_date), or are dealt so to find the latest
 fetch, so each snapshot is one file written by one task.
@@ -19,7 +19,10 @@ from pyspark.sql import types as T
 
 from quotehouse.functions.money import cents
 from quotehouse.sources.responses import flatten_daily_series
-from quotehouse.storage import append_rows, read_or_empty
+from quotehouse.storage import append_rows, read_or_empty, replace_small_partitions
+
+# What a snapshot is known by: the partition columns of both archives.
+SNAPSHOT = ["symbol", "ingest_date"]
 
 JSON_SCHEMA = T.StructType([T.StructField("value", T.StringType()),
                             T.StructField("symbol", T.StringType()),
@@ -69,9 +72,8 @@ def archive_json(ok_responses: DataFrame, root: str) -> None:
     fetched = f"{root}/json_fetched"
     snapshots = _not_older(latest_per_day(
         ok_responses.select("symbol", "ingest_date", "fetched_at", "body")), fetched)
-    (snapshots.select("body", "symbol", "ingest_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol", "ingest_date").text(f"{root}/json"))
+    replace_small_partitions(snapshots.select("body", "symbol", "ingest_date"), f"{root}/json",
+                             SNAPSHOT, "text")
     _note_fetched(snapshots, fetched)
 
 
@@ -93,12 +95,11 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
     """
     fetched = f"{root}/parquet_fetched"
     snap = _not_older(latest_per_day(bars), fetched)
-    (snap.select("price_date",
-                 *[F.col(c).cast("double").alias(c)
-                   for c in ("open_price", "high_price", "low_price", "close_price")],
-                 "volume", "symbol", "ingest_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol", "ingest_date").parquet(f"{root}/parquet"))
+    rows = snap.select("price_date",
+                       *[F.col(c).cast("double").alias(c)
+                         for c in ("open_price", "high_price", "low_price", "close_price")],
+                       "volume", "symbol", "ingest_date")
+    replace_small_partitions(rows, f"{root}/parquet", SNAPSHOT, "parquet")
     _note_fetched(snap, fetched)
 
 
