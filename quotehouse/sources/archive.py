@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from quotehouse.functions.money import cents
 from quotehouse.sources.responses import flatten_daily_series
-from quotehouse.storage import append_rows, read_or_empty, replace_small_partitions
+from quotehouse.storage import (append_rows, read_or_empty, read_small_partitions,
+                                replace_small_partitions)
 
 # What a snapshot is known by: the partition columns of both archives.
 SNAPSHOT = ["symbol", "ingest_date"]
@@ -79,8 +80,7 @@ def archive_json(ok_responses: DataFrame, root: str) -> None:
 
 def read_json_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archived bodies: (symbol, ingest_date, body), text unchanged."""
-    raw = (spark.read.schema(JSON_SCHEMA).option("wholetext", "true")
-           .text(f"{root}/json"))
+    raw = read_small_partitions(spark, f"{root}/json", JSON_SCHEMA, SNAPSHOT, "text")
     # The text writer ends each record with a line separator; drop that one.
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
@@ -104,7 +104,7 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
 
 
 def read_parquet_archive(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.schema(PARQUET_SCHEMA).parquet(f"{root}/parquet")
+    return (read_small_partitions(spark, f"{root}/parquet", PARQUET_SCHEMA, SNAPSHOT, "parquet")
             .select("symbol", "ingest_date", "price_date", "open_price", "high_price",
                     "low_price", "close_price", "volume"))
 

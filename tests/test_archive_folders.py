@@ -72,7 +72,10 @@ def test_snapshots_that_spark_wrote_are_replaced_whole(spark, tmp_path):
         {"A": "new", "B": BODY % 7}
 
 
-def test_tasks_write_the_snapshots(spark, tmp_path):
+def test_tasks_write_the_snapshots_and_reading_discovers_no_partitions(spark, tmp_path):
     _store(_rows(spark, [f"S{i}" for i in range(40)]), str(tmp_path))
     # Files of Spark's local writer have a checksum file beside them, each made by a process.
     assert not glob.glob(f"{tmp_path}/json/symbol=*/*/.*.crc")
+    for read in (archive.read_json_archive, archive.read_parquet_archive):
+        plan = read(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: []" in plan and "file_path" in plan
