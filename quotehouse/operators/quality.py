@@ -9,9 +9,8 @@ suite functions run many rules with few passes:
 * unique rules: one grouped count per key column, combined map-side;
 * accepted-value rules of a model: one pass that emits only the failing
   (column, value) pairs, grouped and counted;
-* relationship rules of all models: child values are counted per value
-  first (a hot key becomes one row), then one anti-join against the union
-  of parent keys.
+* relationship rules, by parent: child values are counted per value first (a
+  hot key becomes one row), then one anti-join against the parent's keys.
 
 ``run_suite`` goes further for the gate: one scan per model emits every
 finding of every rule, and a single aggregation counts them all.
@@ -198,6 +197,9 @@ def broken_rules(rules: list[Rule], is_orphan: Callable[[str], Column]) -> Colum
 
 # ---------------------------------------------------------------- batched detail
 
+# Parent keys that one task of a relationship check compares with their children.
+KEYS_PER_TASK = 500_000
+
 _COUNT_SCHEMA = "model string, check_name string, column_name string, failures bigint"
 _VALUE_SCHEMA = "model string, column_name string, value string, occurrences bigint"
 
@@ -263,32 +265,29 @@ def relationship_violations(models: dict[str, DataFrame], suite: Suite) -> DataF
     """Child values with no equal parent value, with their child-row counts.
 
     Child values are counted per value before the join, so a key that holds a
-    large share of the child rows reaches the join as a single row.
+    large share of the child rows reaches the join as a single row. Where a parent has
+    very many keys (orders), children and keys are dealt by value over as many tasks as
+    the keys call for: counting first would combine few rows, and the usual number of
+    tasks would each hold more as the tables grow.
     """
     spark = next(iter(models.values())).sparkSession
     rules = suite.of("relationships")
     if not rules:
         return spark.createDataFrame([], _VALUE_SCHEMA)
-    children = []
-    for model in dict.fromkeys(r.model for r in rules):
-        mine = [r for r in rules if r.model == model]
-        refs = [F.when(F.col(r.column).isNotNull(),
-                       F.struct(F.lit(r.column).alias("column_name"),
-                                F.lit(".".join(r.parent)).alias("parent"),
-                                F.col(r.column).cast("string").alias("value")))
-                for r in mine]
-        children.append(models[model].select(F.explode(F.array(*refs)).alias("p"))
-            .filter(F.col("p").isNotNull())
-            .groupBy("p.column_name", "p.parent", "p.value")
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .select(F.lit(model).alias("model"), "column_name", "parent", "value",
-                    "occurrences"))
-    parents = [models[m].select(F.lit(f"{m}.{c}").alias("parent"),
-                                F.col(c).cast("string").alias("value"))
-               for m, c in dict.fromkeys(r.parent for r in rules)]
-    keys = reduce(DataFrame.unionByName, parents).filter(F.col("value").isNotNull()).distinct()
-    return (reduce(DataFrame.unionByName, children)
-            .join(keys, ["parent", "value"], "left_anti")
+    orphans = []
+    for parent, field_ in dict.fromkeys(r.parent for r in rules):
+        keys = models[parent].select(F.col(field_).cast("string").alias("value"))
+        refs = reduce(DataFrame.unionByName, [
+            models[r.model].select(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"),
+                                   F.col(r.column).cast("string").alias("value"))
+            for r in rules if r.parent == (parent, field_)]).filter(F.col("value").isNotNull())
+        tasks = keys.count() // KEYS_PER_TASK
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            keys, refs = keys.repartition(tasks, "value"), refs.repartition(tasks, "value")
+        orphans.append(refs.groupBy("model", "column_name", "value")
+                       .agg(F.count(F.lit(1)).alias("occurrences"))
+                       .join(keys, "value", "left_anti"))
+    return (reduce(DataFrame.unionByName, orphans)
             .select("model", "column_name", "value", F.col("occurrences").cast("bigint")))
 
 

@@ -103,3 +103,15 @@ def test_freshness_thresholds(spark):
     rows = {r.table_name: (r.status, r.age_hours) for r in source_freshness(times, now).collect()}
     assert rows["a"] == ("pass", 12.0) and rows["b"] == ("warn", 36.0)
     assert rows["c"] == ("error", 60.0) and rows["d"][0] == "error"
+
+
+def test_children_of_many_keys_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    keys = spark.range(100).selectExpr("string(id) AS order_id")
+    rows = spark.range(50, 110).selectExpr("string(id) AS order_id").unionAll(
+        spark.createDataFrame([("105",), (None,)], "order_id string"))
+    suite = quality.Suite().add("t", relationships={"order_id": ("o", "order_id")})
+    found = quality.relationship_violations({"o": keys, "t": rows}, suite)
+    assert {tuple(r) for r in found.collect()} == {
+        ("t", "order_id", str(i), 2 if i == 105 else 1) for i in range(100, 110)}
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 10), REPARTITION_BY_NUM") == 2
