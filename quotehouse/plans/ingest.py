@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,8 @@ from quotehouse.session import ensure_checkpoint_root
 from quotehouse.sources.archive import archive_json, archive_parquet
 from quotehouse.sources.responses import (classify_payloads, distinct_responses,
                                           flatten_daily_series)
-from quotehouse.storage import read_or_empty, read_table, replace_partitions, table_exists
+from quotehouse.storage import (computed, read_or_empty, read_table, replace_partitions,
+                                table_exists)
 
 RAW_COLUMNS = [f.name for f in DAILY_PRICES.fields]
 
@@ -137,13 +137,6 @@ def failed_symbols(outcomes: DataFrame) -> DataFrame:
                  F.max("fetched_at").alias("last_failed_at")))
 
 
-def _computed(df: DataFrame) -> DataFrame:
-    """Keep ``df`` and compute it now: only then does Spark know how its rows are dealt."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
-
-
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: DataFrame,
                      stocks: DataFrame, warehouse: str, loaded_at: dt.datetime | None,
                      batch: str | None = None, raise_on_failure: bool = False) -> DataFrame:
@@ -166,11 +159,11 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_prices: D
     ensure_checkpoint_root(spark)
     archive = f"{warehouse}/archive"
     # The classified batch feeds the archive, the parser and the report.
-    resp = _computed(classify_payloads(distinct_responses(responses)).drop("retryable"))
+    resp = computed(classify_payloads(distinct_responses(responses)).drop("retryable"))
     ok = resp.filter(F.col("status") == "ok")
     archive_json(ok, archive)
 
-    bars = _computed(flatten_daily_series(ok))
+    bars = computed(flatten_daily_series(ok))
     archive_parquet(bars, archive)
     day_end = F.col("ingest_date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
     stamp = day_end if loaded_at is None else ntz(loaded_at)

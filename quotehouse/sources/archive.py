@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from quotehouse.functions.money import cents
 from quotehouse.sources.responses import flatten_daily_series
-from quotehouse.storage import (append_rows, read_or_empty, read_small_partitions,
+from quotehouse.storage import (append_rows, computed, read_or_empty, read_small_partitions,
                                 replace_small_partitions)
 
 # What a snapshot is known by: the partition columns of both archives.
@@ -56,7 +56,8 @@ def _not_older(snapshots: DataFrame, path: str) -> DataFrame:
 
 def _note_fetched(snapshots: DataFrame, path: str) -> None:
     """Store when each snapshot was fetched, beside the archive."""
-    append_rows(snapshots.select(*FETCHED_SCHEMA.fieldNames()).distinct(), path)
+    # Dealt anew to a few files: the rows are small, and each file costs more than its rows.
+    append_rows(snapshots.select(*FETCHED_SCHEMA.fieldNames()).distinct().hint("rebalance"), path)
 
 
 def latest_per_day(df: DataFrame) -> DataFrame:
@@ -71,11 +72,12 @@ def archive_json(ok_responses: DataFrame, root: str) -> None:
     The latest fetch of the day wins, whichever is archived first.
     """
     fetched = f"{root}/json_fetched"
-    snapshots = _not_older(latest_per_day(
-        ok_responses.select("symbol", "ingest_date", "fetched_at", "body")), fetched)
+    snapshots = computed(_not_older(latest_per_day(
+        ok_responses.select("symbol", "ingest_date", "fetched_at", "body")), fetched))
     replace_small_partitions(snapshots.select("body", "symbol", "ingest_date"), f"{root}/json",
                              SNAPSHOT, "text")
     _note_fetched(snapshots, fetched)
+    snapshots.unpersist()
 
 
 def read_json_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -94,13 +96,14 @@ def archive_parquet(bars: DataFrame, root: str) -> None:
     stored as the double nearest to their text.
     """
     fetched = f"{root}/parquet_fetched"
-    snap = _not_older(latest_per_day(bars), fetched)
+    snap = computed(_not_older(latest_per_day(bars), fetched))
     rows = snap.select("price_date",
                        *[F.col(c).cast("double").alias(c)
                          for c in ("open_price", "high_price", "low_price", "close_price")],
                        "volume", "symbol", "ingest_date")
     replace_small_partitions(rows, f"{root}/parquet", SNAPSHOT, "parquet")
     _note_fetched(snap, fetched)
+    snap.unpersist()
 
 
 def read_parquet_archive(spark: SparkSession, root: str) -> DataFrame:

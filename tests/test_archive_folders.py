@@ -78,4 +78,4 @@ def test_tasks_write_the_snapshots_and_reading_discovers_no_partitions(spark, tm
     assert not glob.glob(f"{tmp_path}/json/symbol=*/*/.*.crc")
     for read in (archive.read_json_archive, archive.read_parquet_archive):
         plan = read(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: []" in plan and "file_path" in plan
+        assert "MapInArrow" in plan and "FileScan" not in plan
