@@ -1,12 +1,14 @@
-"""Arrays of optional codes, kept inside generated code.
+"""Arrays of optional codes, and arrays that keep a costly value.
 
 A lambda over an array (``filter``, ``transform``) is evaluated outside
-whole-stage code generation for every row; these helpers use built-in
-array functions instead.
+whole-stage code generation for every row, so codes use built-in array
+functions instead. It pays where a value, such as parsed JSON, costs more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ from pyspark.sql import functions as F
 def present_codes(*codes: Column) -> Column:
     """The sorted, distinct non-NULL values among ``codes`` (string columns)."""
     return F.array_sort(F.array_except(F.array(*codes), F.array(F.lit(None).cast("string"))))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly ``value`` computed once per row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

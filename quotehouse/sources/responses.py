@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotehouse.functions.arrays import once
 from quotehouse.schemas import SERIES_FIELDS, SERIES_KEY
 
 PRICE = "decimal(18,6)"
@@ -40,7 +41,7 @@ def top_level(body: Column) -> Column:
     """
     items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>",
                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    return once(items, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def payload_status(body: Column) -> Column:
@@ -51,17 +52,20 @@ def payload_status(body: Column) -> Column:
     otherwise ok. A body that is not a JSON object is unexpected. Keys match
     exactly; the series itself is not inspected.
     """
-    top = top_level(body)
-    keys = F.map_keys(top)
-    info = F.lower(F.try_element_at(top, F.lit("Information")))
     whole = body.rlike(r"\}\s*$")
-    return (F.when(top.isNull() | ~whole, "unexpected")
-            .when(F.array_contains(keys, "Note"), "rate_limited")
-            .when(F.array_contains(keys, "Information"),
-                  F.when(info.contains("demo") | info.contains("api key"), "bad_key")
-                  .otherwise("quota_exhausted"))
-            .when(~F.array_contains(keys, SERIES_KEY), "unexpected")
-            .otherwise("ok"))
+
+    def label(top: Column) -> Column:
+        keys = F.map_keys(top)
+        info = F.lower(F.try_element_at(top, F.lit("Information")))
+        return (F.when(top.isNull() | ~whole, "unexpected")
+                .when(F.array_contains(keys, "Note"), "rate_limited")
+                .when(F.array_contains(keys, "Information"),
+                      F.when(info.contains("demo") | info.contains("api key"), "bad_key")
+                      .otherwise("quota_exhausted"))
+                .when(~F.array_contains(keys, SERIES_KEY), "unexpected")
+                .otherwise("ok"))
+
+    return once(top_level(body), label)
 
 
 def is_retryable(status: Column) -> Column:
@@ -111,12 +115,11 @@ def flatten_daily_series(responses: DataFrame, keep: list[str] | None = None) ->
     columns carried onto each bar (default: symbol, ingest_date, fetched_at).
     """
     keep = keep or ["symbol", "ingest_date", "fetched_at"]
-    series = F.col("series")
-    usable = (F.coalesce(F.size(series) > 0, F.lit(False))
-              & F.forall(F.map_entries(series), _entry_ok))
-    entries = (responses.select(*keep, _series(F.col("body")).alias("series"))
-               .filter(usable)
-               .select(*keep, F.explode("series").alias("date_key", "fields")))
+    usable = once(_series(F.col("body")), lambda series: F.when(
+        F.forall(F.map_entries(series), _entry_ok), series))
+    # Spark would compute the series again to drop NULL ones before an inner explode.
+    entries = (responses.select(*keep, F.explode_outer(usable).alias("date_key", "fields"))
+               .filter(F.col("date_key").isNotNull()))
     cols = [F.try_to_date(F.col("date_key"), "yyyy-MM-dd").alias("price_date")]
     for col, name in SERIES_FIELDS.items():
         target = "bigint" if col == "volume" else PRICE

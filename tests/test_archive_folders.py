@@ -79,3 +79,10 @@ def test_tasks_write_the_snapshots_and_reading_discovers_no_partitions(spark, tm
     for read in (archive.read_json_archive, archive.read_parquet_archive):
         plan = read(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert "MapInArrow" in plan and "FileScan" not in plan
+
+
+def test_a_body_is_parsed_once_for_its_status_and_twice_for_its_bars(spark):
+    rows = _rows(spark, ["A"])
+    for df, parses in [(responses.classify_payloads(rows).select("symbol", "status"), 1),
+                       (responses.flatten_daily_series(rows), 2)]:
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == parses
