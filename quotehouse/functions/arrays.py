@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 def present_codes(*codes: Column) -> Column:
     """The sorted, distinct non-NULL values among ``codes`` (string columns)."""
-    return F.array_sort(F.array_except(F.array(*codes), F.array(F.lit(None).cast("string"))))
+    # Most rows have none, and building and sorting an array for each costs more than the codes.
+    found = F.sort_array(F.array_except(F.array(*codes), F.array(F.lit(None).cast("string"))))
+    return F.when(F.coalesce(*codes).isNotNull(), found).otherwise(F.array().cast("array<string>"))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -107,16 +107,17 @@ def assign_price_ids(new_bars: DataFrame, start: int) -> DataFrame:
 def orphan_values(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Foreign key values without a parent: ``column_name, value``, each once.
 
-    ``parents`` maps a column of ``rows`` to a one-column DataFrame of parent keys. Only
-    the distinct values meet the parents, so a key that many rows share counts as one.
+    ``parents`` maps a column of ``rows`` to a one-column DataFrame of parent keys. Values and
+    keys meet in one aggregation, which neither sorts them nor gathers a key that many rows share.
     """
     refs = (rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in parents]))
-        .alias("r")).select("r.*").filter(F.col("value").isNotNull()).distinct())
+        .alias("r")).select("r.*", F.lit(False).alias("_parent")).filter(F.col("value").isNotNull()))
     keys = reduce(DataFrame.unionByName,
-                  [df.select(F.lit(c).alias("column_name"), F.col(df.columns[0]).alias("value"))
-                   for c, df in parents.items()])
-    return refs.join(keys, ["column_name", "value"], "left_anti")
+                  [df.select(F.lit(c).alias("column_name"), F.col(df.columns[0]).alias("value"),
+                             F.lit(True).alias("_parent")) for c, df in parents.items()])
+    return (refs.unionByName(keys).groupBy("column_name", "value")
+            .agg(F.bool_or("_parent").alias("_parent")).filter(~F.col("_parent")).drop("_parent"))
 
 
 def flag_orphans(rows: DataFrame, orphans: DataFrame, columns: list[str]) -> DataFrame:

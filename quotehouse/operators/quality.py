@@ -12,8 +12,8 @@ suite functions run many rules with few passes:
 * relationship rules, by parent: child values are counted per value first (a
   hot key becomes one row), then one anti-join against the parent's keys.
 
-``run_suite`` goes further for the gate: one scan per model emits every
-finding of every rule, and a single aggregation counts them all.
+``run_suite`` goes further for the gate: one scan per model emits its keys and
+every finding, and a single aggregation counts them all.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotehouse.functions.arrays import present_codes
 from quotehouse.schemas import ACCOUNT_TYPES, EXCHANGES, ORDER_STATUSES, SECTORS, SIDES
@@ -291,52 +290,79 @@ def relationship_violations(models: dict[str, DataFrame], suite: Suite) -> DataF
             .select("model", "column_name", "value", F.col("occurrences").cast("bigint")))
 
 
-def _rules_table(spark: SparkSession, suite: Suite) -> DataFrame:
-    schema = T.StructType([T.StructField("rule_no", T.IntegerType()),
-                           T.StructField("model", T.StringType()),
-                           T.StructField("check_name", T.StringType()),
-                           T.StructField("column_name", T.StringType()),
-                           T.StructField("parent", T.StringType())])
-    return spark.createDataFrame(
-        [(i, r.model, r.check, r.column, ".".join(r.parent) if r.parent else None)
-         for i, r in enumerate(suite.rules)], schema)
+def _places(suite: Suite) -> list[tuple[int, int]]:
+    """Where the findings of each rule are counted: a group of values, and a place in it.
+
+    Place 0 holds the values of a unique column or of a parent's key, later places those of
+    the foreign keys that refer to it. Each other rule has a group of its own without a place 0.
+    """
+    groups: dict = {}
+    used: dict = {}
+    places = []
+    for i, r in enumerate(suite.rules):
+        key = {"unique": (r.model, r.column), "relationships": r.parent}.get(r.check, i)
+        group = groups.setdefault(key, len(groups))
+        used[group] = used.get(group, 0) + (r.check != "unique")
+        places.append((group, 0 if r.check == "unique" else used[group]))
+    return places
 
 
 def suite_findings(models: dict[str, DataFrame], suite: Suite) -> DataFrame:
-    """Every finding of a suite from one scan per model, counted in one aggregation.
-
-    Each model row emits ``(rule_no, value)`` entries: a failing row of a
-    not-null or positive rule (value NULL), its key value for a unique rule,
-    an off-list value for an accepted-values rule, and its non-NULL foreign
-    key for a relationship rule. Entries are counted per (rule_no, value)
-    with map-side combining (a hot value reaches the shuffle once per task);
-    the rule's names are attached afterwards from the small rule table.
+    """``rule_no, failures`` of the rules that fail, from one scan per model and one aggregation.
+
+    Each row emits its keys and foreign keys as ``(group, place, value)``, and entries for the
+    other rules only if it breaks one. Counted per value, the places of a group tell which key
+    is repeated and which foreign key has no parent, so no rows are joined or sorted.
     """
     spark = next(iter(models.values())).sparkSession
+    places = _places(suite)
+    owners = {r.parent: place[0] for r, place in zip(suite.rules, places) if r.check == "relationships"}
+    owners |= {(r.model, r.column): place[0] for r, place in zip(suite.rules, places) if r.check == "unique"}
+
+    def entry(condition: Column, group: int, place: int, value: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(group).alias("group"), F.lit(place).alias("place"),
+                                          value.cast("string").alias("value")))
+
     frames = []
-    for model in dict.fromkeys(r.model for r in suite.rules):
-        entries = []
-        for i, r in enumerate(suite.rules):
-            if r.model != model:
-                continue
+    for model in dict.fromkeys([r.model for r in suite.rules] + [m for m, _ in owners]):
+        keys = [entry(F.col(c).isNotNull(), group, 0, F.col(c))
+                for (m, c), group in owners.items() if m == model]
+        broken, others = [], []
+        for r, (group, place) in zip(suite.rules, places):
             c = F.col(r.column)
-            if r.check == "not_null":
-                cond, value = c.isNull(), F.lit(None).cast("string")
-            elif r.check == "positive":
-                cond, value = c <= 0, F.lit(None).cast("string")
-            elif r.check == "accepted_values":
-                cond, value = c.isNotNull() & ~c.isin(list(r.values)), c.cast("string")
+            if r.model != model or r.check == "unique":
+                continue
+            if r.check == "relationships":
+                keys.append(entry(c.isNotNull(), group, place, c))
+                continue
+            broken.append({"not_null": c.isNull(), "positive": c <= 0,
+                           "accepted_values": c.isNotNull() & ~c.isin(list(r.values))}[r.check])
+            others.append(entry(broken[-1], group, place,
+                                c if r.check == "accepted_values" else F.lit(None)))
+        rows, found = models[model], F.array(*keys, *others)
+        if others:
+            fails = reduce(lambda a, b: a | b, broken)
+            if keys:
+                found = F.when(fails, found).otherwise(F.array(*keys))
             else:
-                cond, value = c.isNotNull(), c.cast("string")
-            entries.append(F.when(cond, F.struct(F.lit(i).alias("rule_no"),
-                                                 value.alias("value"))))
+                rows = rows.filter(fails)
         # explode, then drop the NULL entries: both stay in generated code,
         # where a lambda over the array would be interpreted per row.
-        frames.append(models[model].select(F.explode(F.array(*entries)).alias("f"))
+        frames.append(rows.select(F.explode(found).alias("f"))
                       .filter(F.col("f").isNotNull()).select("f.*"))
-    counted = (reduce(DataFrame.unionByName, frames)
-               .groupBy("rule_no", "value").agg(F.count(F.lit(1)).alias("occurrences")))
-    return counted.join(F.broadcast(_rules_table(spark, suite)), "rule_no")
+    counts = [F.count_if(F.col("place") == i).alias(f"_{i}")
+              for i in range(1 + max(place for _, place in places))]
+    suspect = (reduce(DataFrame.unionByName, frames).groupBy("group", "value").agg(*counts)
+               .filter("_0 != 1"))
+    rules = spark.createDataFrame(
+        [(i, r.check, *place) for i, (r, place) in enumerate(zip(suite.rules, places))],
+        "rule_no int, check_name string, group int, place int")
+    own = F.get(F.array(*[f"_{i}" for i in range(len(counts))]), F.col("place"))
+    failures = (F.when(F.col("check_name") == "unique", (own > 1).cast("bigint"))
+                .when(F.col("_0") > 0, 0)
+                .when(F.col("check_name") == "accepted_values", 1).otherwise(own))
+    return (suspect.join(F.broadcast(rules), "group")
+            .groupBy("rule_no").agg(F.sum(failures).alias("failures")))
 
 
 def run_suite(models: dict[str, DataFrame], suite: Suite, keep_order: bool = False) -> DataFrame:
@@ -346,32 +372,13 @@ def run_suite(models: dict[str, DataFrame], suite: Suite, keep_order: bool = Fal
     for unique, distinct failing values for accepted_values, failing child
     rows for relationships. status is 'pass' at zero failures, else 'fail'.
     With ``keep_order`` the rule's position in the suite is kept as ``rule_no``.
-
-    One scan per model feeds one aggregation (:func:`suite_findings`); the
-    relationship findings then meet the parent keys in a single anti-join.
     """
     spark = next(iter(models.values())).sparkSession
-    found = suite_findings(models, suite)
-    check = F.col("check_name")
-    plain = found.filter(check != "relationships").filter(
-        (check != "unique") | (F.col("occurrences") > 1))
-    per_rule = [plain.groupBy("model", "check_name", "column_name").agg(
-        F.sum(F.when(check.isin("not_null", "positive"), F.col("occurrences"))
-              .otherwise(F.lit(1))).alias("failures"))]
-    rels = suite.of("relationships")
-    if rels:
-        parents = [models[m].select(F.lit(f"{m}.{c}").alias("parent"),
-                                    F.col(c).cast("string").alias("value"))
-                   for m, c in dict.fromkeys(r.parent for r in rels)]
-        keys = reduce(DataFrame.unionByName, parents).filter(F.col("value").isNotNull()).distinct()
-        orphans = (found.filter(check == "relationships")
-                   .join(keys, ["parent", "value"], "left_anti"))
-        per_rule.append(orphans.groupBy("model", "check_name", "column_name")
-                        .agg(F.sum("occurrences").alias("failures")))
-    counted = reduce(DataFrame.unionByName, per_rule)
-    declared = _rules_table(spark, suite).drop("parent")
+    declared = spark.createDataFrame(
+        [(i, r.model, r.check, r.column) for i, r in enumerate(suite.rules)],
+        "rule_no int, model string, check_name string, column_name string")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
-    return (declared.join(counted, ["model", "check_name", "column_name"], "left")
+    return (declared.join(suite_findings(models, suite), "rule_no", "left")
             .select("rule_no", "model", "check_name", "column_name",
                     failures.alias("failures"),
                     F.when(failures == 0, "pass").otherwise("fail").alias("status"))

@@ -48,10 +48,16 @@ def raw_tables(spark: SparkSession, warehouse: str, day: dt.date) -> dict[str, D
 
 
 def _passes(spark: SparkSession, warehouse: str, day: dt.date) -> bool:
-    """Whether the raw tables as they stood after a day pass every staging rule."""
-    return not refresh.has_failures(refresh.check_staging(
-        spark, refresh.staging(raw_tables(spark, warehouse, day)), quality.staging_suite(),
-        f"{warehouse}/reports/checks"))
+    """Whether the raw tables as they stood after a day pass every staging rule.
+
+    Only bars are added to the rows once kept, so the report on those still holds for the
+    rules of all other tables.
+    """
+    bars = quality.Suite([r for r in quality.staging_suite().rules if r.model == "stg_daily_prices"])
+    report = refresh.check_staging(spark, refresh.staging(raw_tables(spark, warehouse, day)), bars,
+                                   f"{warehouse}/reports/checks")
+    kept = read_table(spark, f"{warehouse}/reports/screened").filter("model != 'stg_daily_prices'")
+    return not refresh.has_failures(report.select("status").unionByName(kept.select("status")))
 
 
 def _state(spark: SparkSession, warehouse: str) -> tuple:

@@ -49,6 +49,15 @@ def rows_set_aside(spark: SparkSession, folder: str) -> DataFrame:
                 "reasons") for t in LOAD_ORDER])
 
 
+def _once(rows: DataFrame, key: str) -> DataFrame:
+    """One row of each key; only the rows whose key repeats are shuffled and sorted for it."""
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = saved(hashed.groupBy("_hash").count().filter("count > 1").select("_hash"))
+    return (hashed.join(repeated, "_hash", "left_anti")
+            .unionByName(hashed.join(repeated, "_hash", "left_semi").dropDuplicates([key]))
+            .drop("_hash"))
+
+
 def screen_staging(spark: SparkSession, raw: dict[str, DataFrame], folder: str) -> DataFrame:
     """Store the raw rows that pass every staging rule, and apart from them those that don't.
 
@@ -66,8 +75,7 @@ def screen_staging(spark: SparkSession, raw: dict[str, DataFrame], folder: str)
                    for r in rules if r.check == "relationships"}
         rows = staged[model]
         orphans = saved(orphan_values(rows, parents)) if parents else None
-        rows = flag_orphans(rows.dropDuplicates([RENAMED.get(KEYS[table], KEYS[table])]),
-                            orphans, list(parents))
+        rows = flag_orphans(_once(rows, RENAMED.get(KEYS[table], KEYS[table])), orphans, list(parents))
         reasons = quality.broken_rules(rules, lambda c: F.col(f"_orphan_{c}"))
         replace_table(
             rows.select(*[F.col(RENAMED.get(c, c)).alias(c) for c in RAW_TABLES[table].names],

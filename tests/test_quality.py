@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from quotehouse.operators import models, quality
+from quotehouse.operators.load import orphan_values
 from quotehouse.operators.reconcile import source_freshness
 from quotehouse.schemas import ACCOUNTS, DAILY_PRICES, ORDERS, STOCKS, TRADES
 
@@ -65,6 +66,13 @@ def test_planted_fault_is_caught(spark, kw, expected):
     assert _failures(spark, **kw) == expected
 
 
+def test_keys_meet_their_references_without_a_join(spark):
+    tables = _tables(spark)
+    orphans = orphan_values(tables["stg_trades"], {"order_id": tables["stg_orders"].select("order_id")})
+    for df in (orphans, quality.run_suite(tables, quality.staging_suite())):
+        assert "LeftAnti" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bar_rules(spark):
     bars = [(1, "AAA", D, Decimal("10"), Decimal("11"), Decimal("9"), Decimal("12"), 1, TS),
             (2, "AAA", D, Decimal("10"), Decimal("9"), Decimal("8"), Decimal("9"), 1, TS),
