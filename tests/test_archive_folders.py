@@ -8,9 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quotehouse.plans import jobs
+from quotehouse.schemas import DAILY_PRICES
 from quotehouse.sources import archive, responses
 from quotehouse.storage import replace_small_partitions
 
@@ -86,3 +89,21 @@ def test_a_body_is_parsed_once_for_its_status_and_twice_for_its_bars(spark):
     for df, parses in [(responses.classify_payloads(rows).select("symbol", "status"), 1),
                        (responses.flatten_daily_series(rows), 2)]:
         assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == parses
+
+
+def test_replayed_bars_meet_the_loaded_ones_without_passing_through_the_driver(spark, tmp_path):
+    _rows(spark, ["A", "B", "C"]).write.parquet(f"{tmp_path}/quote_responses.parquet")
+    loaded = [(i, s, NOON.date(), Decimal(1), Decimal(2), Decimal(1), close, 7, NOON)
+              for i, (s, close) in enumerate([("A", Decimal("1.5")), ("B", Decimal(2)), ("D", Decimal(3))])]
+    spark.createDataFrame(loaded, DAILY_PRICES).write.parquet(f"{tmp_path}/daily_prices.parquet")
+    found = jobs.replay_matches_live(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == \
+        [("B", NOON.date(), ["close_price"], Decimal("2.00"), Decimal("1.50"))]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_task_lists_the_archive_for_all(spark, tmp_path):
+    _store(_rows(spark, ["A", "B"]), str(tmp_path))
+    for read in (archive.read_json_archive, archive.read_parquet_archive):
+        plan = read(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "Range (0, 1, step=1, splits=1)" in plan and "hashpartitioning(top" in plan
